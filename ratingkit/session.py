@@ -73,3 +73,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``ratingkit`` importable by Python workers (once per Spark application).
+
+    Jobs that run Python on executors (archive reading) pickle references to
+    library functions; on a cluster the package must travel with the job, as
+    ``--py-files`` would do.  The archive is built in the shared work root.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else None
+    if local_root is None:
+        # Non-local work roots: rely on the deployment's --py-files.
+        _SHIPPED.add(sc.applicationId)
+        return
+    target = os.path.join(local_root, f"ratingkit-lib-{uuid.uuid4().hex[:8]}")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "ratingkit")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
