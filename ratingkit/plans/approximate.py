@@ -1,7 +1,9 @@
 """Approximate statistics with bounded error, cheap at any table size.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-  standard deviation of 0.5 %, a few tens of kilobytes of state per group.
+* Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``) with
+  2^16 buckets: a relative standard error of about 0.4 % in a sketch of a few
+  tens of kilobytes, merged map-side, so the 2 % bound holds with a wide
+  margin.  The sketches can be kept per delivery and unioned later.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``) with
   accuracy 10,000, a rank error of at most ``n / 10000``.  The extreme
   quantiles 0 and 1 are reported exactly with ``min`` and ``max``.
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from ratingkit.operators.profile import count_per_key
 from ratingkit.sources.tables import load_table
 
-DISTINCT_RSD = 0.005
+# log2 of the number of HLL buckets.
+DISTINCT_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 # Cut points of the stratified hold-out and the activity summary.
@@ -23,9 +26,9 @@ QUARTILE_PROBABILITIES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ACTIVITY_PROBABILITIES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: dict[str, str], lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row: an approximate distinct count (NULLs ignored) per ``{output: column}``."""
-    return df.agg(*[F.approx_count_distinct(col, rsd).cast("double").alias(out)
+    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(out)
                     for out, col in columns.items()])
 
 

@@ -64,15 +64,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
-
-    Used for small, reused results (fitted effect tables, split flags) so that
-    later stages do not recompute, and so that a lost executor does not force
-    recomputation from the raw scans.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet in the shared folder.
+
+    Used for reused intermediate results (fitted effect tables, split flags):
+    later stages read the written table instead of recomputing it, a lost
+    executor costs a re-read rather than a recomputation from the raw scans,
+    and the columnar copy keeps column pruning and predicate pushdown for
+    every reader.  Each call writes a fresh folder, never reused.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
