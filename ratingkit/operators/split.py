@@ -10,8 +10,10 @@ partitioning, file order or the engine.
 A global ``row_number`` per stratum would put each stratum in one task.
 Instead:
 
-1. count rows per ``(stratum, hash bucket)`` (2^20 buckets from the hash's first
-   20 bits; partial aggregation, small result),
+1. count rows per ``(stratum, hash bucket)``, the bucket being the hash's first
+   hex digits (they order like the hash itself); the number of digits grows
+   with the table, up to five (2^20 buckets), so a bucket holds a few thousand
+   rows at most scales (partial aggregation, small result),
 2. take running totals over that small table to find, per stratum, the bucket
    where the quota is reached,
 3. flag every row below that bucket and none above it, with a plain filter, and
@@ -28,7 +30,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingkit.session import materialize
+
+# Most hash bits used for buckets, and the rows a bucket should hold at most.
 HASH_BUCKET_BITS = 20
+ROWS_PER_BUCKET = 4096
 # Copies of one row expanded per task when a boundary row repeats.
 COPY_CHUNK = 100_000
 
@@ -39,17 +45,32 @@ def default_hash_parts(label: str = "rating") -> list[Column]:
             F.round(F.col(label) * 2).cast("bigint"), F.col("timestamp")]
 
 
-def quantile_cuts(df: DataFrame, label: str,
-                  probabilities: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> list[float]:
-    """Distinct exact quantiles of ``label`` (linear interpolation), ascending.
+def label_summary(df: DataFrame, label: str,
+                  probabilities: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> tuple[list[float], int]:
+    """Distinct exact quantiles of ``label`` (linear interpolation, ascending) and the row count.
 
     Spark's exact ``percentile`` keeps one counter per distinct value, so it is
     cheap for a label with few distinct values such as a star rating.
     """
     probs = ", ".join(repr(float(p)) for p in probabilities)
-    row = df.agg(F.expr(f"percentile({label}, array({probs}))").alias("q")).first()
+    row = df.agg(F.expr(f"percentile({label}, array({probs}))").alias("q"),
+                 F.count(F.lit(1)).alias("n")).first()
     values = row["q"] or []
-    return sorted(set(float(v) for v in values if v is not None))
+    return sorted(set(float(v) for v in values if v is not None)), int(row["n"])
+
+
+def quantile_cuts(df: DataFrame, label: str,
+                  probabilities: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> list[float]:
+    return label_summary(df, label, probabilities)[0]
+
+
+def bucket_digits(n_rows: int, max_bits: int | None = None) -> int:
+    """Hex digits of the hash used as bucket: about ``ROWS_PER_BUCKET`` rows per bucket."""
+    cap = max(1, (HASH_BUCKET_BITS if max_bits is None else max_bits) // 4)
+    digits = 1
+    while digits < cap and n_rows / (16 ** digits) > ROWS_PER_BUCKET:
+        digits += 1
+    return digits
 
 
 def stratum_of(label: str, cuts: Sequence[float]) -> Column:
@@ -71,17 +92,23 @@ def _literal_lookup(key: Column, mapping: dict[int, float | int], default=None)
 
 def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0.1,
                        seed: int = 1, hash_parts: Sequence[Column] | None = None,
-                       flag: str = "held_out") -> DataFrame:
-    """Add boolean ``flag``: exactly ``ceil(fraction * n)`` rows per stratum are true."""
+                       flag: str = "held_out", materialize_keys: bool = False) -> DataFrame:
+    """Add boolean ``flag``: exactly ``ceil(fraction * n)`` rows per stratum are true.
+
+    With ``materialize_keys`` the rows are written once with their stratum and
+    hash, so the hash is computed in one pass and every later use of the result
+    reads that table instead of hashing again.
+    """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
     columns = df.columns
     parts = list(hash_parts) if hash_parts is not None else default_hash_parts(label)
-    cuts = quantile_cuts(df, label)
+    cuts, n_rows = label_summary(df, label)
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts]))
-    bucket = F.conv(F.substring(digest, 1, HASH_BUCKET_BITS // 4), 16, 10).cast("bigint")
-    keyed = df.select("*", stratum_of(label, cuts).alias("_stratum"),
-                      digest.alias("_h"), bucket.alias("_b"))
+    keyed = df.select("*", stratum_of(label, cuts).alias("_stratum"), digest.alias("_h"))
+    if materialize_keys:
+        keyed = materialize(keyed, "holdout-keys")
+    keyed = keyed.withColumn("_b", F.substring("_h", 1, bucket_digits(n_rows)))
     counts = keyed.groupBy("_stratum", "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("_stratum").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -101,7 +128,7 @@ def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0
     edge_quota = {r["_stratum"]: r["_quota"] for r in edges}
     stratum = F.col("_stratum")
     # Strata whose quota is zero have no boundary: nothing is held there.
-    boundary = _literal_lookup(stratum, edge_bucket, -1).cast("bigint")
+    boundary = _literal_lookup(stratum, edge_bucket, "")
     is_edge = F.col("_b") == boundary
     rest = keyed.filter(~is_edge).select(
         *columns, (F.col("_b") < boundary).alias(flag))

@@ -15,7 +15,7 @@ from ratingkit.operators import joins
 from ratingkit.operators.effects import FOUR_EFFECTS, MAIN_GRID, fit_bias_model
 from ratingkit.operators.split import stratified_holdout as flag_holdout
 from ratingkit.plans.modeling import comparison_from_model
-from ratingkit.session import materialize, new_work_dir
+from ratingkit.session import new_work_dir
 from ratingkit.sources import ingest
 from ratingkit.sources.tables import load_table
 
@@ -81,7 +81,7 @@ def build_enriched_ratings(spark: SparkSession, data_dir: str,
 
 def split_enriched(enriched: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Seeded stratified hold-out, then warm split; one row per input row with ``split``."""
-    flagged = materialize(flag_holdout(enriched, "rating", fraction, seed))
+    flagged = flag_holdout(enriched, "rating", fraction, seed, materialize_keys=True)
     rest = flagged.filter(~F.col("held_out")).drop("held_out")
     held = flagged.filter(F.col("held_out")).drop("held_out")
     return joins.warm_split(rest, held)

@@ -45,7 +45,9 @@ def _held(df):
         "userId", "movieId", "rating", "timestamp").collect())
 
 
-def test_holdout_matches_brute_force(spark):
+@pytest.mark.parametrize("rows_per_bucket", [4096, 8])
+def test_holdout_matches_brute_force(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(split_mod, "ROWS_PER_BUCKET", rows_per_bucket)
     rows = _ratings(3000)
     df = spark.createDataFrame(rows, SCHEMA)
     assert _held(stratified_holdout(df)) == _brute_force(rows)
@@ -72,6 +74,7 @@ def test_holdout_keeps_every_row_and_exact_quota(spark):
 def test_hot_copies_at_the_boundary_expand_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(split_mod, "COPY_CHUNK", 7)
     monkeypatch.setattr(split_mod, "HASH_BUCKET_BITS", 4)
+    monkeypatch.setattr(split_mod, "ROWS_PER_BUCKET", 1)
     rows = _ratings(300, copies_of_first=250)
     df = spark.createDataFrame(rows, SCHEMA)
     flagged = split_mod.stratified_holdout(df)
