@@ -161,10 +161,31 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
     """
     grid = check_lambdas(lambdas)
     keys = tuple(keys)
-    mu, n_rows = global_mean(train, label)
+    if not keys:
+        mu, n_rows = global_mean(train, label)
+        return BiasModel(mu=mu, n_rows=n_rows, lambdas=grid, keys=keys, tables=(), label=label)
     base = train.select(label, *dict.fromkeys(k.column for k in keys))
-    tables: list[DataFrame] = []
-    for idx, spec in enumerate(keys):
+    # The first effect needs no per-row mu: sum(rating - mu) = s - n * mu per key,
+    # so one pass yields both the first effect's sums and, from their totals, mu.
+    first = keys[0]
+    sums = base.groupBy(first.column).agg(F.count(F.lit(1)).alias("n"),
+                                          F.count(label).alias("_n_ok"),
+                                          F.sum(label).alias("_s"))
+    if checkpoint:
+        sums = materialize(sums, "effect-sums")
+    totals = sums.agg(F.sum("n").alias("n"), F.sum("_n_ok").alias("n_ok"),
+                      F.sum("_s").alias("s")).first()
+    n_rows = int(totals["n"] or 0)
+    mu = totals["s"] / n_rows if n_rows and totals["n_ok"] == n_rows else None
+    mu_col = _mu_col(mu)
+    first_effect = F.array(*[
+        F.when(F.col("_n_ok") == F.col("n"),
+               (F.col("_s") - F.col("n") * mu_col) / (F.col("n") + F.lit(lam)))
+        for lam in grid
+    ])
+    tables: list[DataFrame] = [sums.select(F.col(first.column), F.col("n"),
+                                           first_effect.alias("effect"))]
+    for idx, spec in enumerate(keys[1:], start=1):
         joined = attach_effect_arrays(base, keys[:idx], tables)
         residuals = []
         for pos in range(len(grid)):
@@ -178,7 +199,7 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
         ])
         table = stats.select(F.col(spec.column), F.col("n"), effect.alias("effect"))
         if checkpoint:
-            table = materialize(table)
+            table = materialize(table, f"effect-{spec.name}")
         tables.append(table)
     return BiasModel(mu=mu, n_rows=n_rows, lambdas=grid, keys=keys, tables=tuple(tables),
                      label=label)
