@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratingkit.operators.shape import name_and_cast
 from ratingkit.session import new_work_dir
 from ratingkit.sources import ingest
-from ratingkit.sources.lines import read_movie_fields, read_rating_fields
+from ratingkit.sources.lines import FIELD_SEP, read_movie_fields, read_rating_fields
 from ratingkit.sources.tables import load_table
 
 
@@ -52,3 +54,18 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str,
     table, quarantine = ingest.output_paths(base, "movies", "quarantine")
     return ingest.upsert_catalogue(load_table(spark, data_dir, "movies"),
                                    load_table(spark, data_dir, "movie_lines"), table, quarantine)
+
+
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines cut into three text fields, then named by position and typed.
+
+    The first field is cast to a bigint with Spark's cast rules (outer spaces
+    are ignored), so ids with a letter, a byte-order mark or a decimal point
+    become NULL; title and genres stay text.
+    """
+    lines = load_table(spark, data_dir, "movie_lines")
+    parts = F.split(F.col("line"), FIELD_SEP, 3)
+    raw = lines.select("source", "line_no",
+                       *[F.coalesce(F.get(parts, i), F.lit("")).alias(f"V{i + 1}") for i in range(3)])
+    return name_and_cast(raw, ["movieId", "title", "genres"], ["bigint", "string", "string"],
+                         keep=("source", "line_no"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratingkit.functions.columns import release_year
 from ratingkit.operators import profile as prof
 from ratingkit.operators.effects import FOUR_EFFECTS, fit_bias_model
+from ratingkit.operators.shape import with_columns
 from ratingkit.operators.histogram import binned_histogram, labelled_union, log10_histogram
 from ratingkit.operators.smooth import loess
 from ratingkit.plans.common import snapshot_model_rows, train_with_year
@@ -168,3 +169,15 @@ def year_trend_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     points = (train_with_year(spark, data_dir).filter(F.col("year").isNotNull())
               .groupBy("year").agg(F.avg("rating").alias("y")))
     return loess(points, x="year", y="y")
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with computed columns: the release year and the residual after mu.
+
+    ``mu`` is the training mean; the residual is ``rating - mu`` per row, the
+    column the movie effect averages.  Nothing is collected but ``mu``.
+    """
+    train = train_with_year(spark, data_dir)
+    mu = prof.mean_and_count(train).first()["mu"]
+    return with_columns(train, {"residual": F.col("rating") - F.lit(mu).cast("double")}).select(
+        "userId", "movieId", "rating", "year", "residual")

@@ -132,3 +132,14 @@ def test_comparison_labels_and_order(model_rows):
                                          "movies users years genres",
                                          "movies users years genres regular"]
     assert rows[-1]["rmse"] == pytest.approx(0.271005, abs=1e-6)
+
+
+def test_project_columns_residual(spark, small_dir):
+    from ratingkit.plans.profiling import project_columns
+    from ratingkit.sources.tables import load_table
+
+    ratings = [r["rating"] for r in load_table(spark, small_dir, "train_snapshot").collect()]
+    mu = sum(ratings) / len(ratings)
+    rows = project_columns(spark, small_dir).collect()
+    assert len(rows) == len(ratings)
+    assert all(abs(r["residual"] - (r["rating"] - mu)) < 1e-9 for r in rows)

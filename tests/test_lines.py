@@ -76,3 +76,15 @@ def test_release_year_rule(spark):
                                 ("東京物語 (1953)",)], "title string")
     assert [r[0] for r in df.select(release_year("title")).collect()] == [
         1995, None, None, 199, None, None, 1953]
+
+
+def test_cast_columns_by_position(spark):
+    from ratingkit.operators.shape import name_and_cast
+
+    raw = spark.createDataFrame([("f", 1, "12", "A", "B"), ("f", 2, "x1", "C", ""),
+                                 ("f", 3, "1.5", "D", "E"), ("f", 4, " 7 ", "F", "G")],
+                                "source string, line_no long, V1 string, V2 string, V3 string")
+    out = name_and_cast(raw, ["movieId", "title", "genres"], ["bigint", "string", "string"],
+                        keep=("source", "line_no"))
+    assert out.columns == ["source", "line_no", "movieId", "title", "genres"]
+    assert [r["movieId"] for r in out.orderBy("line_no").collect()] == [12, None, None, 7]
