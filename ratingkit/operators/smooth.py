@@ -8,9 +8,13 @@ rule) from the weighted moment sums.  It is NULL where fewer than three points
 carry weight or the system is singular.
 
 The smoother runs on aggregated points (one per distinct ``x``, such as one per
-release year), not on raw rows: each evaluation point is paired with the points
-of its own series, ``80 x points`` pairs per series.  Many series are smoothed
-in one job by passing a ``series`` column.
+release year), not on raw rows.  Finding the ``q``-th nearest point and the
+weights needs every point's distance to each evaluation point, so each of the
+80 evaluation points is paired with the points of its own series: at most
+``80 x points`` pairs.  For release years (four digits) that is bounded by
+``80 x 10,000`` whatever the number of ratings; with a single series Spark
+broadcasts the small points table.  Many series are smoothed in one job by
+passing a ``series`` column.
 """
 
 from __future__ import annotations

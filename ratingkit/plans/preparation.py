@@ -19,7 +19,6 @@ from ratingkit.session import new_work_dir
 from ratingkit.sources import ingest
 from ratingkit.sources.tables import load_table
 
-SNAPSHOT_COLUMNS = ("userId", "movieId", "rating", "timestamp", "title", "genres")
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
