@@ -228,12 +228,14 @@ def predict(model: BiasModel, rows: DataFrame, lam: float | None = None,
 
 def score_grid(model: BiasModel, validation: DataFrame,
                n_effects: Sequence[int] | None = None,
-               lambdas: Sequence[float] | None = None) -> DataFrame:
+               lambdas: Sequence[float] | None = None,
+               by: str | None = None) -> DataFrame:
     """Validation RMSE for each number of leading effects and each lambda, in one pass.
 
     Returns ``(n_effects int, lambda double, rmse double, n bigint)``, ``n`` being
-    the number of scored rows.  ``n_effects = 0`` is
-    the mean-only model.  An RMSE is NULL when any prediction or label is NULL.
+    the number of scored rows, per value of the optional segment column ``by``.
+    ``n_effects = 0`` is the mean-only model.  An RMSE is NULL when any
+    prediction or label is NULL.
     """
     sizes = tuple(range(len(model.keys) + 1)) if n_effects is None else tuple(n_effects)
     positions = (range(len(model.lambdas)) if lambdas is None
@@ -241,7 +243,8 @@ def score_grid(model: BiasModel, validation: DataFrame,
     positions = list(positions)
     k_max = max(sizes)
     label = model.label
-    joined = attach_effect_arrays(validation.select(label, *dict.fromkeys(
+    segment = [by] if by else []
+    joined = attach_effect_arrays(validation.select(*segment, label, *dict.fromkeys(
         s.column for s in model.keys[:k_max])), model.keys[:k_max], model.tables[:k_max])
     aggs = [F.count(F.lit(1)).alias("_n")]
     cells = []
@@ -254,7 +257,7 @@ def score_grid(model: BiasModel, validation: DataFrame,
             aggs.append(F.sum(sq).alias(f"_s_{k}_{pos}"))
             aggs.append(F.count(sq).alias(f"_c_{k}_{pos}"))
             cells.append((k, pos))
-    stats = joined.agg(*aggs)
+    stats = joined.groupBy(*segment).agg(*aggs)
     structs = []
     for k, pos in cells:
         lam_values = [model.lambdas[pos]] if k != 0 else [model.lambdas[p] for p in positions]
@@ -265,7 +268,7 @@ def score_grid(model: BiasModel, validation: DataFrame,
                                     F.lit(lam).cast("double").alias("lambda"),
                                     rmse.alias("rmse"),
                                     F.col("_n").cast("bigint").alias("n")))
-    return stats.select(F.inline(F.array(*structs)))
+    return stats.select(*segment, F.inline(F.array(*structs)))
 
 
 def best_lambda(curve: DataFrame, lambda_col: str = "lambda", rmse_col: str = "rmse") -> DataFrame:

@@ -249,3 +249,33 @@ def recommend_for_users(spark: SparkSession, data_dir: str, lam: float = 5.0,
     mu = F.lit(model.mu).cast("double")
     return picks.select("userId", F.col("rank").cast("int"), "movieId",
                         (mu + F.col("b_u") + F.col("score")).alias("prediction"))
+
+
+def holdout_tuned_model(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Tune lambda on one half of the validation rows and score it on the other half.
+
+    Choosing lambda on the rows the score is reported on makes that score
+    optimistic.  Here the validation rows are split by the seeded stratified
+    hold-out (half per rating stratum): lambda is picked on the tuning half and
+    the four-effect model at that lambda is scored on the untouched test half.
+    Returns ``lambda, tune_rmse, test_rmse, n_tune, n_test``.
+    """
+    from ratingkit.operators.split import stratified_holdout
+
+    rows, model = sweep_model(spark, data_dir)
+    halves = stratified_holdout(rows.validation.drop("year"), "rating", 0.5, seed,
+                                flag="_test", materialize_keys=True)
+    halves = halves.withColumn("year", release_year("title"))
+    # One pass scores both halves at every lambda; the grid is small.
+    curves = score_grid(model, halves, n_effects=[4], by="_test").collect()
+    tune = [r for r in curves if not r["_test"]]
+    test = {r["lambda"]: r for r in curves if r["_test"]}
+    scored = [r for r in tune if r["rmse"] is not None and r["rmse"] == r["rmse"]]
+    if not scored:
+        raise ValueError("no lambda of the grid has a tuning score")
+    best = min(scored, key=lambda r: (r["rmse"], r["lambda"]))
+    chosen = test.get(best["lambda"])
+    return spark.createDataFrame(
+        [(best["lambda"], best["rmse"], chosen["rmse"] if chosen else None, best["n"],
+          chosen["n"] if chosen else 0)],
+        "lambda double, tune_rmse double, test_rmse double, n_tune bigint, n_test bigint")

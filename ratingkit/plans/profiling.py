@@ -181,3 +181,20 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     mu = prof.mean_and_count(train).first()["mu"]
     return with_columns(train, {"residual": F.col("rating") - F.lit(mu).cast("double")}).select(
         "userId", "movieId", "rating", "year", "residual")
+
+
+def ratings_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings per calendar year of the rating (UTC): count, mean and half-star share.
+
+    Shows how the rating scale changed over time (half stars appear only in later
+    years) and how the mean moves with it.  The year comes from the epoch seconds
+    by day arithmetic, so it does not depend on the session time zone.
+    """
+    from ratingkit.functions.columns import is_valid_rating_row
+
+    ratings = load_table(spark, data_dir, "ratings").filter(is_valid_rating_row())
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    half = F.when(F.col("rating") * 2 % 2 == 1, 1.0).otherwise(0.0)
+    return (ratings.select(year.alias("year"), "rating", half.alias("_half"))
+            .groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
+                                 F.avg("_half").alias("half_star_share")))

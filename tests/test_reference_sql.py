@@ -76,6 +76,8 @@ JOBS = {
     "snapshot_lambda_tuning": modeling.snapshot_lambda_tuning,
     "ratings_to_model_comparison": preparation.ratings_to_model_comparison,
     "project_columns": profiling.project_columns,
+    "ratings_by_rating_year": profiling.ratings_by_rating_year,
+    "holdout_tuned_model": modeling.holdout_tuned_model,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
