@@ -176,16 +176,22 @@ def final_model_effects(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def comparison_from_model(model, validation: DataFrame) -> DataFrame:
-    """Six labelled RMSEs: the nested models at lambda 0, then the tuned four-effect model."""
-    grid = score_grid(model, validation, n_effects=range(len(model.keys) + 1))
-    labels = F.element_at(F.array(*[F.lit(x) for x in MODEL_LABELS]), F.col("n_effects") + 1)
+    """Six labelled RMSEs: the nested models at lambda 0, then the tuned four-effect model.
+
+    One scoring pass yields every (model size, lambda) cell; the cells are a
+    small grid, so they are gathered once and the six rows built from them.
+    """
+    cells = score_grid(model, validation, n_effects=range(len(model.keys) + 1)).collect()
     first = model.lambdas[0]
-    nested = grid.filter(F.col("lambda") == F.lit(first)).select(
-        (F.col("n_effects") + 1).cast("int").alias("step"), labels.alias("model"), "rmse")
-    tuned = best_lambda(grid.filter(F.col("n_effects") == len(model.keys))).select(
-        F.lit(len(model.keys) + 2).cast("int").alias("step"),
-        F.lit(MODEL_LABELS[-1]).alias("model"), "rmse")
-    return nested.unionByName(tuned)
+    full = len(model.keys)
+    nested = {r["n_effects"]: r["rmse"] for r in cells if r["lambda"] == first}
+    rows = [(k + 1, MODEL_LABELS[k], nested.get(k)) for k in range(full + 1)]
+    tuned = [r for r in cells if r["n_effects"] == full and r["rmse"] is not None
+             and r["rmse"] == r["rmse"]]
+    best = min(tuned, key=lambda r: (r["rmse"], r["lambda"]))["rmse"] if tuned else None
+    rows.append((full + 2, MODEL_LABELS[-1], best))
+    spark = validation.sparkSession
+    return spark.createDataFrame(rows, "step int, model string, rmse double")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

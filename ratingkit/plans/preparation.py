@@ -86,10 +86,14 @@ def split_enriched(enriched: DataFrame, fraction: float = 0.1, seed: int = 1) ->
     return joins.warm_split(rest, held)
 
 
-def write_split(split: DataFrame, train_path: str, validation_path: str) -> None:
-    split.filter(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(train_path)
-    split.filter(F.col("split") == "validation").drop("split").write.mode("overwrite") \
-        .parquet(validation_path)
+def write_split(split: DataFrame, base: str) -> tuple[str, str]:
+    """Write the train and validation tables in one pass; return their paths.
+
+    The rows are written once, partitioned by ``split``, so the hold-out and the
+    warm split run a single time; each partition folder is a table of its own.
+    """
+    split.write.mode("overwrite").partitionBy("split").parquet(base)
+    return os.path.join(base, "split=train"), os.path.join(base, "split=validation")
 
 
 def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -97,8 +101,8 @@ def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     """Validate and enrich ratings, split them and write the train and validation tables."""
     base = out_dir or new_work_dir(spark, "split")
     enriched = build_enriched_ratings(spark, data_dir, base)
-    train_path, validation_path = ingest.output_paths(base, "train", "validation")
-    write_split(split_enriched(enriched, fraction, seed), train_path, validation_path)
+    train_path, validation_path = write_split(split_enriched(enriched, fraction, seed),
+                                              os.path.join(base, "split"))
     train = spark.read.parquet(train_path).withColumn("split", F.lit("train"))
     validation = spark.read.parquet(validation_path).withColumn("split", F.lit("validation"))
     return train.unionByName(validation)
@@ -114,8 +118,8 @@ def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
     """
     base = out_dir or new_work_dir(spark, "analysis")
     split_train_validation(spark, data_dir, base)
-    train = spark.read.parquet(os.path.join(base, "train"))
-    validation = spark.read.parquet(os.path.join(base, "validation"))
+    train = spark.read.parquet(os.path.join(base, "split", "split=train"))
+    validation = spark.read.parquet(os.path.join(base, "split", "split=validation"))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
     path = os.path.join(base, "model_comparison")
     comparison_from_model(model, validation).write.mode("overwrite").parquet(path)
