@@ -125,6 +125,7 @@ def model_three_effects(spark: SparkSession, data_dir: str, lam: float = 1.0) ->
 
 
 def sweep_model(spark: SparkSession, data_dir: str, keys=FOUR_EFFECTS, grid=MAIN_GRID):
+    """The saved split's model rows and the effects fitted over a whole lambda grid."""
     rows = snapshot_model_rows(spark, data_dir)
     return rows, fit_bias_model(rows.train, keys, grid)
 

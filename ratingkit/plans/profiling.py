@@ -64,18 +64,22 @@ def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per user, repeats counted."""
     return prof.count_per_key(_train(spark, data_dir), "userId")
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per movie, uncatalogued movies included."""
     return prof.count_per_key(_train(spark, data_dir), "movieId")
 
 
 def user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training rating of each user."""
     return prof.mean_per_key(_train(spark, data_dir), "userId", output="user_mean")
 
 
 def movie_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training rating of each movie."""
     return prof.mean_per_key(_train(spark, data_dir), "movieId", output="movie_mean")
 
 
