@@ -16,14 +16,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_candidates(candidates: DataFrame, score: str = "score", key: str = "movieId") -> DataFrame:
+def rank_candidates(candidates: DataFrame, score: str = "score", key: str = "movieId",
+                    buckets: int = 64) -> DataFrame:
     """Add ``cand_rank`` (1 = best): higher score first, the smaller key on a tie.
 
-    The ranking runs over the catalogue (one row per item), which is bounded by
-    the number of items rather than by the number of ratings.
+    The candidates are cut into score ranges at approximate quantiles (equal
+    scores always share a range), the ranges are counted, and each range is
+    ranked on its own and offset by the counts of the better ranges.  So the
+    ranking runs in up to ``buckets`` tasks instead of one.
     """
-    order = Window.orderBy(F.col(score).desc(), F.col(key).asc())
-    return candidates.withColumn("cand_rank", F.row_number().over(order).cast("long"))
+    probs = [i / buckets for i in range(1, buckets)]
+    row = candidates.agg(F.percentile_approx(score, probs, 10_000).alias("q")).first()
+    cuts = sorted(set(v for v in (row["q"] or []) if v is not None))
+    above = F.lit(0)
+    for cut in cuts:
+        above = above + F.when(F.col(score) > F.lit(cut), 1).otherwise(0)
+    # Range 0 holds the highest scores.
+    keyed = candidates.withColumn("_range", (F.lit(len(cuts)) - above).cast("int"))
+    sizes = {r["_range"]: r["n"] for r in keyed.groupBy("_range").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = {}, 0
+    for rng in sorted(sizes):
+        offsets[rng] = total
+        total += sizes[rng]
+    pairs = []
+    for rng, off in offsets.items():
+        pairs += [F.lit(rng), F.lit(off).cast("long")]
+    offset = F.create_map(*pairs)[F.col("_range")] if pairs else F.lit(0).cast("long")
+    order = Window.partitionBy("_range").orderBy(F.col(score).desc(), F.col(key).asc())
+    return keyed.withColumn("cand_rank", (offset + F.row_number().over(order)).cast("long")) \
+        .drop("_range")
 
 
 def top_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int = 10,

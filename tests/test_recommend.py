@@ -42,3 +42,13 @@ def test_user_who_rated_almost_everything_gets_fewer(spark):
         by_user.setdefault(r["userId"], []).append(r["movieId"])
     assert by_user[1] == [5]
     assert sorted(by_user[2], reverse=True) == [5, 4, 3]
+
+
+def test_rank_candidates_across_score_ranges(spark):
+    rng = random.Random(3)
+    scores = [(m, float(rng.randint(-30, 30)) / 10) for m in range(1, 501)]
+    ranked = rank_candidates(spark.createDataFrame(scores, "movieId long, score double"), buckets=8)
+    got = sorted((r["cand_rank"], r["movieId"]) for r in ranked.collect())
+    expected = sorted(scores, key=lambda t: (-t[1], t[0]))
+    assert [m for _, m in got] == [m for m, _ in expected]
+    assert [p for p, _ in got] == list(range(1, 501))
