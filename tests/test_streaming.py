@@ -133,3 +133,31 @@ def test_model_refresh_equals_refit(spark, scratch_dir):
         mine = [(m, r) for uu, m, r in rows if uu == u]
         expected = sum(r - mu - b_i[m] for m, r in mine) / (len(mine) + lam)
         assert got[("user", str(u))] == (len(mine), pytest.approx(expected))
+
+
+def test_replayed_batches_change_nothing(spark, scratch_dir):
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    write = deliveries.rating_batch_writer(table, quarantine)
+    files = _rating_files()
+    batches = [spark.createDataFrame(files[name], LINES) for name in sorted(files)]
+    for batch_id, batch in enumerate(batches):
+        write(batch, batch_id)
+    once = Counter(tuple(r) for r in deliveries.read_batches(
+        spark, table, deliveries.TYPED_RATING_COLUMNS).collect())
+    write(batches[1], 1)  # a crash after the write but before the commit replays the batch
+    twice = Counter(tuple(r) for r in deliveries.read_batches(
+        spark, table, deliveries.TYPED_RATING_COLUMNS).collect())
+    assert once == twice and sum(once.values()) == 6
+
+
+def test_replayed_catalogue_batch_changes_nothing(spark, scratch_dir):
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    start = spark.createDataFrame([(1, "One", "Drama")], "movieId long, title string, genres string")
+    write = deliveries.catalogue_batch_writer(spark, start, table, quarantine)
+    first = spark.createDataFrame([("m-0.dat", 1, "2::Two::Comedy")], LINES)
+    second = spark.createDataFrame([("m-1.dat", 1, "1::One again::Drama")], LINES)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    got = {tuple(r) for r in deliveries.current_catalogue(spark, table).collect()}
+    assert got == {(1, "One again", "Drama"), (2, "Two", "Comedy")}
