@@ -286,3 +286,39 @@ def holdout_tuned_model(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
         [(best["lambda"], best["rmse"], chosen["rmse"] if chosen else None, best["n"],
           chosen["n"] if chosen else 0)],
         "lambda double, tune_rmse double, test_rmse double, n_tune bigint, n_test bigint")
+
+
+def effect_stability(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """How much shrinkage steadies the movie and user effects, per lambda of the grid.
+
+    The training rows are cut into two seeded halves (half of each rating
+    stratum); the movie-plus-user model is fitted on each half over the lambda
+    grid.  For every key fitted in both halves the two effects are compared:
+    ``sign_flips`` counts keys whose effects have opposite signs and
+    ``mean_abs_diff`` is the mean absolute difference, which falls as lambda
+    grows.  (A movie effect's sign does not depend on lambda, which only scales
+    it; a user effect's sign can.)  Returns ``effect, lambda, n_keys,
+    sign_flips, mean_abs_diff``.
+    """
+    from ratingkit.operators.split import stratified_holdout
+
+    rows = snapshot_model_rows(spark, data_dir)
+    halves = stratified_holdout(rows.train.drop("year"), "rating", 0.5, seed, flag="_second",
+                                materialize_keys=True)
+    first = fit_bias_model(halves.filter(~F.col("_second")), (MOVIE, USER), MAIN_GRID)
+    second = fit_bias_model(halves.filter(F.col("_second")), (MOVIE, USER), MAIN_GRID)
+    parts = []
+    for idx, spec in enumerate((MOVIE, USER)):
+        a = first.tables[idx].select(F.col(spec.column).alias("_k"), F.col("effect").alias("_a"))
+        b = second.tables[idx].select(F.col(spec.column).alias("_k"), F.col("effect").alias("_b"))
+        both = a.join(b, a["_k"].eqNullSafe(b["_k"]), "inner")
+        cells = both.select(F.posexplode(F.arrays_zip("_a", "_b")).alias("_pos", "_ab"))
+        flips = F.when(F.signum(F.col("_ab._a")) * F.signum(F.col("_ab._b")) < 0, 1).otherwise(0)
+        stats = cells.groupBy("_pos").agg(
+            F.count(F.lit(1)).alias("n_keys"), F.sum(flips).cast("bigint").alias("sign_flips"),
+            F.avg(F.abs(F.col("_ab._a") - F.col("_ab._b"))).alias("mean_abs_diff"))
+        lambdas = F.array(*[F.lit(x) for x in MAIN_GRID])
+        parts.append(stats.select(F.lit(spec.name).alias("effect"),
+                                  F.element_at(lambdas, F.col("_pos") + 1).alias("lambda"),
+                                  "n_keys", "sign_flips", "mean_abs_diff"))
+    return parts[0].unionByName(parts[1])

@@ -143,3 +143,33 @@ def test_project_columns_residual(spark, small_dir):
     rows = project_columns(spark, small_dir).collect()
     assert len(rows) == len(ratings)
     assert all(abs(r["residual"] - (r["rating"] - mu)) < 1e-9 for r in rows)
+
+
+def test_effect_stability_matches_pandas(spark, small_dir):
+    import pandas as pd
+
+    from ratingkit.operators.effects import MAIN_GRID
+    from ratingkit.operators.split import stratified_holdout
+    from ratingkit.plans.common import snapshot_model_rows
+    from ratingkit.plans.modeling import effect_stability
+
+    rows = snapshot_model_rows(spark, small_dir)
+    halves = stratified_holdout(rows.train.drop("year"), "rating", 0.5, 1, flag="second")
+    frame = pd.DataFrame([r.asDict() for r in halves.select("userId", "movieId", "rating", "second").collect()])
+
+    def fit(part, lam):
+        mu = part["rating"].mean()
+        movie = part.groupby("movieId")["rating"].agg(lambda r: (r - mu).sum() / (len(r) + lam))
+        resid = part["rating"] - mu - part["movieId"].map(movie)
+        user = resid.groupby(part["userId"]).agg(lambda r: r.sum() / (len(r) + lam))
+        return {"movie": movie, "user": user}
+
+    got = {(r["effect"], r["lambda"]): r for r in effect_stability(spark, small_dir).collect()}
+    for lam in MAIN_GRID:
+        a, b = fit(frame[~frame.second], lam), fit(frame[frame.second], lam)
+        for name in ("movie", "user"):
+            both = pd.concat([a[name], b[name]], axis=1, join="inner")
+            flips = int(((both.iloc[:, 0] * both.iloc[:, 1]) < 0).sum())
+            row = got[(name, lam)]
+            assert row["n_keys"] == len(both) and row["sign_flips"] == flips
+            assert abs(row["mean_abs_diff"] - (both.iloc[:, 0] - both.iloc[:, 1]).abs().mean()) < 1e-9
