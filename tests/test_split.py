@@ -100,3 +100,18 @@ def test_fraction_is_checked(spark):
     df = spark.createDataFrame(_ratings(10), SCHEMA)
     with pytest.raises(ValueError):
         stratified_holdout(df, fraction=1.5)
+
+
+def test_snapshot_rewrite_replaces(spark, scratch_dir):
+    from ratingkit.sources.snapshot import read_snapshot, write_snapshot
+
+    train = spark.createDataFrame(_ratings(20), SCHEMA)
+    held = spark.createDataFrame(_ratings(5), SCHEMA)
+    write_snapshot({"train": train, "holdout": held}, scratch_dir)
+    write_snapshot({"train": train, "holdout": held}, scratch_dir)
+    back = read_snapshot(spark, scratch_dir, ("train", "holdout"))
+    assert back.filter("split = 'train'").count() == 21
+    assert back.filter("split = 'holdout'").count() == 6
+    assert Counter(tuple(r) for r in back.filter("split = 'train'").drop("split").collect()) == \
+        Counter(_ratings(20))
+    assert back.drop("split").schema == train.schema
