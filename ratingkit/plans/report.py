@@ -75,3 +75,32 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_rows(loess(yearly, x="year", y="y"), "year_mean", F.lit("smooth"),
                        F.col("x"), None, None, F.col("fit")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def render_sections(report: DataFrame) -> DataFrame:
+    """One Markdown table per ``(section, series)`` of an exploration report.
+
+    Rows are gathered per section and series (a few dozen bins or columns each)
+    and formatted on the executors; the result has one row per table:
+    ``section, series, markdown``.
+    """
+    cell = F.concat_ws(" | ",
+                       F.coalesce(F.format_number("x", 4), F.lit("")),
+                       F.coalesce(F.format_number("x_lo", 4), F.lit("")),
+                       F.coalesce(F.format_number("x_hi", 4), F.lit("")),
+                       F.coalesce(F.format_number("value", 6), F.lit("")),
+                       F.coalesce(F.col("note"), F.lit("")))
+    rows = report.select("section", "series", F.struct(
+        F.coalesce(F.col("x"), F.lit(0.0)).alias("x"), F.coalesce(F.col("note"), F.lit("")).alias("note"),
+        F.concat(F.lit("| "), cell, F.lit(" |")).alias("line")).alias("row"))
+    grouped = rows.groupBy("section", "series").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    header = "| x | from | to | value | note |\n| --- | --- | --- | --- | --- |\n"
+    body = F.array_join(F.transform("rows", lambda r: r["line"]), "\n")
+    title = F.concat(F.lit("## "), F.col("section"), F.lit(" - "), F.coalesce(F.col("series"), F.lit("")))
+    return grouped.select("section", "series",
+                          F.concat_ws("\n\n", title, F.concat(F.lit(header), body)).alias("markdown"))
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the rendered tables as text, one Markdown table per record."""
+    render_sections(report).select("markdown").write.mode("overwrite").text(path)

@@ -75,3 +75,16 @@ def test_loess_reproduces_a_quadratic_and_numpy(spark):
 def test_loess_too_few_points_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 3.0)], "x double, y double")
     assert all(r["fit"] is None for r in loess(df, "x", "y").collect())
+
+
+def test_report_renders_one_table_per_section(spark, small_dir):
+    from ratingkit.plans.report import exploration_report, render_sections
+
+    report = exploration_report(spark, small_dir)
+    rendered = render_sections(report).collect()
+    keys = {(r["section"], r["series"]) for r in report.select("section", "series").distinct().collect()}
+    assert {(r["section"], r["series"]) for r in rendered} == keys
+    one = next(r for r in rendered if r["section"] == "rating_histogram")
+    n_bins = report.filter("section = 'rating_histogram'").count()
+    assert one["markdown"].startswith("## rating_histogram - rating")
+    assert one["markdown"].count("\n| ") == n_bins + 2  # header, rule, one line per bin
