@@ -11,10 +11,6 @@ import pytest
 from ratingkit.plans import ingestion, modeling, preparation, profiling
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def _formatted(df) -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
@@ -48,6 +44,6 @@ def test_grid_fit_scans_skip_unused_columns(spark, small_dir):
     ingestion.ingest_movie_catalogue, profiling.genre_stats, profiling.effect_histograms,
 ])
 def test_no_cartesian_products(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
+    plan = _formatted(job(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
