@@ -88,3 +88,12 @@ def test_cast_columns_by_position(spark):
                         keep=("source", "line_no"))
     assert out.columns == ["source", "line_no", "movieId", "title", "genres"]
     assert [r["movieId"] for r in out.orderBy("line_no").collect()] == [12, None, None, 7]
+
+
+def test_command_line_lists_every_plan_job():
+    from ratingkit.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert "modeling.lambda_sweep" in jobs and "ingestion.read_movies" in jobs
+    assert all(name.split(".")[0] in {"ingestion", "preparation", "profiling", "modeling",
+                                      "approximate", "report"} for name in jobs)
