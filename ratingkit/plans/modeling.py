@@ -322,3 +322,46 @@ def effect_stability(spark: SparkSession, data_dir: str, seed: int = 1) -> DataF
                                   F.element_at(lambdas, F.col("_pos") + 1).alias("lambda"),
                                   "n_keys", "sign_flips", "mean_abs_diff"))
     return parts[0].unionByName(parts[1])
+
+
+def _average_rank(value: str, part: str) -> "F.Column":
+    """Rank with ties sharing the mean of their positions, within ``part``."""
+    lowest = F.rank().over(Window.partitionBy(part).orderBy(value))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(part, value))
+    return lowest + (ties - 1) / 2.0
+
+
+def effect_rank_agreement(spark: SparkSession, data_dir: str, min_ratings: int = 5,
+                          seed: int = 1) -> DataFrame:
+    """Spearman rank correlation of movie effects fitted on two halves, per lambda.
+
+    The training rows are cut into two seeded halves (half of each rating
+    stratum) and the movie effect is fitted on each over the lambda grid.
+    Movies with at least ``min_ratings`` rows in both halves are ranked by
+    their effect in each half (ties share the mean rank) and the two rankings
+    are correlated; effects equal to 10 decimals count as ties, so rounding
+    noise does not order equal effects.  Shrinkage changes the order of movies with few ratings,
+    so the agreement shows how well each lambda separates signal from noise.
+    Returns ``lambda, n_movies, spearman``.
+    """
+    from ratingkit.operators.split import stratified_holdout
+
+    rows = snapshot_model_rows(spark, data_dir)
+    halves = stratified_holdout(rows.train.drop("year"), "rating", 0.5, seed, flag="_second",
+                                materialize_keys=True)
+    first = fit_bias_model(halves.filter(~F.col("_second")), (MOVIE,), MAIN_GRID)
+    second = fit_bias_model(halves.filter(F.col("_second")), (MOVIE,), MAIN_GRID)
+    a = first.tables[0].select(F.col("movieId").alias("_k"), F.col("n").alias("_na"),
+                               F.col("effect").alias("_a"))
+    b = second.tables[0].select(F.col("movieId").alias("_k"), F.col("n").alias("_nb"),
+                                F.col("effect").alias("_b"))
+    both = (a.join(b, "_k").filter((F.col("_na") >= min_ratings) & (F.col("_nb") >= min_ratings)))
+    cells = both.select(F.posexplode(F.arrays_zip("_a", "_b")).alias("_pos", "_ab")).select(
+        "_pos", F.round(F.col("_ab._a"), 10).alias("_x"), F.round(F.col("_ab._b"), 10).alias("_y"))
+    ranked = cells.select("_pos", _average_rank("_x", "_pos").alias("_rx"),
+                          _average_rank("_y", "_pos").alias("_ry"))
+    stats = ranked.groupBy("_pos").agg(F.count(F.lit(1)).alias("n_movies"),
+                                       F.corr("_rx", "_ry").alias("spearman"))
+    lambdas = F.array(*[F.lit(x) for x in MAIN_GRID])
+    return stats.select(F.element_at(lambdas, F.col("_pos") + 1).alias("lambda"),
+                        "n_movies", "spearman")
