@@ -25,9 +25,6 @@ from ratingkit.functions.columns import histogram_bin
 # Most series whose statistics are inlined as literals; beyond it they are joined.
 MAX_LITERAL_SERIES = 1000
 
-HIST_COLUMNS = ("bin_lo", "bin_hi", "bin_center", "n")
-
-
 def _lookup(series: str | None, rows, field: str) -> Column:
     if series is None:
         return F.lit(rows[0][field]).cast("double")
