@@ -77,12 +77,14 @@ def _read_members(member: str | None, encoding: str):
 
 
 def zip_member_lines(spark: SparkSession, archives: str, member: str | None = None,
-                     encoding: str = "utf-8") -> DataFrame:
-    """Lines of one member of every archive matched by ``archives`` (a path or glob).
+                     encoding: str = "utf-8", pattern: str = "*.zip") -> DataFrame:
+    """Lines of one member of every archive in ``archives`` (a folder, file or glob).
 
-    ``member`` names the member inside each archive; by default it is the
-    archive's file name without ``.zip``.  ``source`` is the member name.
+    Only files whose name matches ``pattern`` are read.  ``member`` names the
+    member inside each archive; by default it is the archive's file name
+    without ``.zip``.  ``source`` is the member name.
     """
     ship_library(spark)
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(archives)
+             .select("path", "content"))
     return files.mapInArrow(_read_members(member, encoding), MEMBER_LINES_SCHEMA)

@@ -23,7 +23,7 @@ def test_reads_members_of_many_archives(spark, scratch_dir):
     for name, text in contents.items():
         with zipfile.ZipFile(os.path.join(scratch_dir, name + ".zip"), "w") as archive:
             archive.writestr(name, text.encode("utf-8"))
-    rows = zip_member_lines(spark, os.path.join(scratch_dir, "*.zip")).collect()
+    rows = zip_member_lines(spark, scratch_dir).collect()
     got = sorted((r["source"], r["line_no"], r["line"]) for r in rows)
     assert got == sorted([
         ("ratings-000.dat", 1, "1::2::3::4"), ("ratings-000.dat", 2, "\ufeffheader"),
