@@ -116,3 +116,12 @@ def histogram_bin(x: str | Column, width: Column, lowest: Column) -> Column:
     """
     x = col_of(x)
     return F.greatest(F.ceil(x / width - 0.5 - 1e-8), F.floor(lowest / width + 0.5))
+
+
+def stepped_range(start: float, stop: float, step: float) -> Column:
+    """Array column ``start, start + step, ..., stop`` (inclusive, like a lambda grid)."""
+    if step <= 0:
+        raise ValueError("step must be positive")
+    count = int(round((stop - start) / step))
+    return F.transform(F.sequence(F.lit(0), F.lit(count)),
+                       lambda i: F.lit(float(start)) + i.cast("double") * F.lit(float(step)))

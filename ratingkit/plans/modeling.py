@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingkit.functions.columns import release_year
+from ratingkit.functions.columns import release_year, rmse_agg
 from ratingkit.operators.effects import (
     FINE_GRID,
     FOUR_EFFECTS,
@@ -53,11 +53,9 @@ def model_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the training mean for every validation rating; report mu, RMSE and n."""
     rows = snapshot_model_rows(spark, data_dir)
     mu, _ = global_mean(rows.train)
-    err = F.col("rating") - F.lit(mu).cast("double")
-    return rows.validation.agg(
-        F.lit(mu).cast("double").alias("mu"),
-        F.when(F.count(err) == F.count(F.lit(1)), F.sqrt(F.avg(err * err))).alias("rmse"),
-        F.count(F.lit(1)).alias("n"))
+    mu_col = F.lit(mu).cast("double")
+    return rows.validation.agg(mu_col.alias("mu"), rmse_agg("rating", mu_col).alias("rmse"),
+                               F.count(F.lit(1)).alias("n"))
 
 
 def _effect_of(spark: SparkSession, data_dir: str, keys, lam: float = 0.0) -> DataFrame:

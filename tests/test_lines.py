@@ -97,3 +97,22 @@ def test_command_line_lists_every_plan_job():
     assert "modeling.lambda_sweep" in jobs and "ingestion.read_movies" in jobs
     assert all(name.split(".")[0] in {"ingestion", "preparation", "profiling", "modeling",
                                       "approximate", "report"} for name in jobs)
+
+
+def test_stepped_range_matches_the_grids(spark):
+    from ratingkit.functions.columns import stepped_range
+    from ratingkit.operators.effects import FINE_GRID, MAIN_GRID
+
+    row = spark.range(1).select(stepped_range(0, 10, 1).alias("a"),
+                                stepped_range(0, 10, 0.25).alias("b")).first()
+    assert tuple(row["a"]) == MAIN_GRID
+    assert tuple(row["b"]) == FINE_GRID
+
+
+def test_rmse_aggregate_is_null_with_a_missing_prediction(spark):
+    from ratingkit.functions.columns import rmse_agg
+
+    df = spark.createDataFrame([(3.0, 2.0), (4.0, 4.0)], "y double, p double")
+    assert abs(df.agg(rmse_agg("y", "p")).first()[0] - (0.5 ** 0.5)) < 1e-12
+    missing = spark.createDataFrame([(3.0, 2.0), (4.0, None)], "y double, p double")
+    assert missing.agg(rmse_agg("y", "p")).first()[0] is None
