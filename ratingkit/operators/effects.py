@@ -39,17 +39,26 @@ from ratingkit.session import materialize
 
 @dataclass(frozen=True)
 class EffectKey:
-    """One effect of the model: a short name, the key column and the value name."""
+    """One effect of the model: a short name, the key column and the value name.
+
+    ``small`` marks keys with a bounded number of values (release years, genre
+    strings), whose effects can be fitted together from one pass (see
+    :func:`fit_bias_model`).
+    """
 
     name: str
     column: str
     value_name: str
+    small: bool = False
 
 
 MOVIE = EffectKey("movie", "movieId", "b_i")
 USER = EffectKey("user", "userId", "b_u")
-YEAR = EffectKey("year", "year", "b_y")
-GENRES = EffectKey("genres", "genres", "b_g")
+YEAR = EffectKey("year", "year", "b_y", small=True)
+GENRES = EffectKey("genres", "genres", "b_g", small=True)
+
+# Most small-keyed effects fitted together from one pass (the cube has 2^n groupings).
+MAX_SHARED_TAIL = 3
 FOUR_EFFECTS = (MOVIE, USER, YEAR, GENRES)
 
 # The shrinkage grids of the analysis: 0, 1, ..., 10 and 0, 0.25, ..., 10.
@@ -185,7 +194,8 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
     ])
     tables: list[DataFrame] = [sums.select(F.col(first.column), F.col("n"),
                                            first_effect.alias("effect"))]
-    for idx, spec in enumerate(keys[1:], start=1):
+    tail_start = _shared_tail_start(keys)
+    for idx, spec in enumerate(keys[1:tail_start], start=1):
         joined = attach_effect_arrays(base, keys[:idx], tables)
         residuals = []
         for pos in range(len(grid)):
@@ -201,10 +211,80 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
         if checkpoint:
             table = materialize(table, f"effect-{spec.name}")
         tables.append(table)
+    if tail_start < len(keys):
+        tables += _fit_shared_tail(base, keys, tables, tail_start, mu, grid, label, checkpoint)
     return BiasModel(mu=mu, n_rows=n_rows, lambdas=grid, keys=keys, tables=tuple(tables),
                      label=label)
 
 
+def _shared_tail_start(keys: Sequence[EffectKey]) -> int:
+    """Index where a run of two or more small-keyed effects ends the model, else ``len(keys)``."""
+    start = len(keys)
+    while start > 1 and keys[start - 1].small and len(keys) - start < MAX_SHARED_TAIL:
+        start -= 1
+    return start if len(keys) - start >= 2 else len(keys)
+
+
+def _fit_shared_tail(base: DataFrame, keys: tuple[EffectKey, ...], tables: list[DataFrame],
+                     start: int, mu: float | None, grid: tuple[float, ...], label: str,
+                     checkpoint: bool) -> list[DataFrame]:
+    """Fit the small-keyed effects ``keys[start:]`` from one pass over the rows.
+
+    For a tail effect ``k`` the residual sum of a key value ``v`` is
+
+        S_k(v) = R_k(v) - sum over earlier tail effects j, values w of c_kj(v, w) * e_j(w)
+
+    where ``R_k`` sums ``rating - mu - (effects before the tail)`` over the rows
+    of ``v`` and ``c_kj(v, w)`` counts the rows with both values.  One ``cube``
+    over the tail's key columns yields every ``R_k`` and ``c_kj`` in a single
+    scan (and a single join with the large earlier effect tables); the rest is
+    arithmetic on tables with one row per key value or value pair.
+    """
+    tail = keys[start:]
+    cols = [k.column for k in tail]
+    joined = attach_effect_arrays(base, keys[:start], tables)
+    residuals = [F.col(label) - _prediction_at(mu, start, pos) for pos in range(len(grid))]
+    cube = joined.cube(*cols).agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"),
+        F.count(residuals[0]).alias("_n_ok"),
+        *[F.sum(r).alias(f"_s{pos}") for pos, r in enumerate(residuals)])
+    if checkpoint:
+        cube = materialize(cube, "effect-tail-sums")
+    full = (1 << len(cols)) - 1
+
+    def grouped(*idx: int) -> int:
+        gid = full
+        for i in idx:
+            gid ^= 1 << (len(cols) - 1 - i)
+        return gid
+
+    fitted: list[DataFrame] = []
+    for i, spec in enumerate(tail):
+        sums = cube.filter(F.col("_gid") == grouped(i)).select(
+            spec.column, "n", "_n_ok", *[f"_s{pos}" for pos in range(len(grid))])
+        for j in range(i):
+            other = tail[j]
+            pairs = cube.filter(F.col("_gid") == grouped(i, j)).select(
+                F.col(spec.column).alias("_v"), F.col(other.column).alias("_w"), F.col("n").alias("_c"))
+            effect_j = fitted[j].select(F.col(other.column).alias("_w2"), F.col("effect").alias("_e"))
+            linked = pairs.join(effect_j, pairs["_w"].eqNullSafe(effect_j["_w2"]), "inner")
+            correction = linked.groupBy("_v").agg(*[
+                F.sum(F.col("_c") * F.col("_e")[pos]).alias(f"_d{pos}") for pos in range(len(grid))])
+            sums = sums.join(correction, sums[spec.column].eqNullSafe(correction["_v"]), "left")
+            sums = sums.select(spec.column, "n", "_n_ok", *[
+                (F.col(f"_s{pos}") - F.coalesce(F.col(f"_d{pos}"), F.lit(0.0))).alias(f"_s{pos}")
+                for pos in range(len(grid))])
+        effect = F.array(*[
+            F.when(F.col("_n_ok") == F.col("n"), F.col(f"_s{pos}") / (F.col("n") + F.lit(lam)))
+            for pos, lam in enumerate(grid)
+        ])
+        table = sums.select(F.col(spec.column), F.col("n"), effect.alias("effect"))
+        if checkpoint:
+            table = materialize(table, f"effect-{spec.name}")
+        fitted.append(table)
+    return fitted
+
+
 def with_effect_values(model: BiasModel, rows: DataFrame, lam: float | None = None,
                        n_effects: int | None = None) -> DataFrame:
     """Add each effect's value at one lambda (``b_i``, ``b_u``, ...); NULL when unseen."""
