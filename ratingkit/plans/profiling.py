@@ -202,3 +202,30 @@ def ratings_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return (ratings.select(year.alias("year"), "rating", half.alias("_half"))
             .groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
                                  F.avg("_half").alias("half_star_share")))
+
+
+def cold_start_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year of the rating, how many ratings come from a new user or a new movie.
+
+    A user (movie) is new in the year of its first valid rating.  The shares
+    show how many validation rows a time-ordered split would have to send back
+    to training as cold starts, which the random stratified split avoids.
+    Returns ``year, n, new_user_share, new_movie_share, cold_share``.
+    """
+    from ratingkit.functions.columns import is_valid_rating_row
+
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    ratings = (load_table(spark, data_dir, "ratings").filter(is_valid_rating_row())
+               .select("userId", "movieId", year.alias("year")))
+    first_user = ratings.groupBy("userId").agg(F.min("year").alias("_user_first"))
+    first_movie = ratings.groupBy("movieId").agg(F.min("year").alias("_movie_first"))
+    flagged = (ratings.join(first_user, "userId").join(first_movie, "movieId")
+               .select("year", (F.col("_user_first") == F.col("year")).alias("_new_user"),
+                       (F.col("_movie_first") == F.col("year")).alias("_new_movie")))
+    def share(flag):
+        return F.avg(F.when(flag, 1.0).otherwise(0.0))
+
+    return flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), share(F.col("_new_user")).alias("new_user_share"),
+        share(F.col("_new_movie")).alias("new_movie_share"),
+        share(F.col("_new_user") | F.col("_new_movie")).alias("cold_share"))

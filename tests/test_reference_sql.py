@@ -78,6 +78,7 @@ JOBS = {
     "project_columns": profiling.project_columns,
     "ratings_by_rating_year": profiling.ratings_by_rating_year,
     "holdout_tuned_model": modeling.holdout_tuned_model,
+    "cold_start_by_rating_year": profiling.cold_start_by_rating_year,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
