@@ -134,3 +134,24 @@ def snapshot_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = out_dir or new_work_dir(spark, "snapshot")
     write_snapshot({"train": train, "holdout": held}, store)
     return read_snapshot(spark, store, ("train", "holdout"))
+
+
+def temporal_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-model comparison on a split by time: the last rating year is held out.
+
+    Valid enriched ratings of the latest calendar year (UTC) are the hold-out;
+    held-out rows whose user or movie never occurs earlier move to training, as
+    in the random split.  Forecasting the future is harder than filling random
+    gaps, so these scores show how the random split's scores carry over.
+    """
+    ratings = load_table(spark, data_dir, "ratings")
+    movies = load_table(spark, data_dir, "movies")
+    enriched = ingest.enriched_valid_ratings(ratings, movies)
+    rating_year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    last = enriched.agg(F.max(rating_year).alias("_y")).first()["_y"]
+    is_last = rating_year == F.lit(last)
+    split = joins.warm_split(enriched.filter(~is_last), enriched.filter(is_last))
+    train = split.filter(F.col("split") == "train").drop("split")
+    validation = split.filter(F.col("split") == "validation").drop("split")
+    model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
+    return comparison_from_model(model, validation)

@@ -79,6 +79,7 @@ JOBS = {
     "ratings_by_rating_year": profiling.ratings_by_rating_year,
     "holdout_tuned_model": modeling.holdout_tuned_model,
     "cold_start_by_rating_year": profiling.cold_start_by_rating_year,
+    "temporal_holdout_comparison": preparation.temporal_holdout_comparison,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
