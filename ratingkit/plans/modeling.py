@@ -363,3 +363,21 @@ def effect_rank_agreement(spark: SparkSession, data_dir: str, min_ratings: int =
     lambdas = F.array(*[F.lit(x) for x in MAIN_GRID])
     return stats.select(F.element_at(lambdas, F.col("_pos") + 1).alias("lambda"),
                         "n_movies", "spearman")
+
+
+def rmse_by_user_activity(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Validation RMSE of the four-effect model per band of user activity.
+
+    A user's band is ``floor(log2(n))`` of its training rows (1, 2-3, 4-7, ...).
+    Shrinkage matters most for users with few ratings; this shows where the
+    model's error comes from.  Returns ``activity_band, min_ratings, n, rmse``.
+    """
+    rows = snapshot_model_rows(spark, data_dir)
+    model = fit_bias_model(rows.train, FOUR_EFFECTS, [lam])
+    bands = model.effect_table(USER, lam).select(
+        F.col("userId").alias("_u"), F.floor(F.log2(F.col("n"))).cast("int").alias("activity_band"))
+    banded = rows.validation.join(bands, rows.validation["userId"].eqNullSafe(bands["_u"]), "left")
+    scores = score_grid(model, banded.drop("_u"), n_effects=[4], by="activity_band")
+    return scores.select("activity_band",
+                         F.pow(F.lit(2), F.col("activity_band")).cast("bigint").alias("min_ratings"),
+                         "n", "rmse")

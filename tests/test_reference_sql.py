@@ -80,6 +80,7 @@ JOBS = {
     "holdout_tuned_model": modeling.holdout_tuned_model,
     "cold_start_by_rating_year": profiling.cold_start_by_rating_year,
     "temporal_holdout_comparison": preparation.temporal_holdout_comparison,
+    "rmse_by_user_activity": modeling.rmse_by_user_activity,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
