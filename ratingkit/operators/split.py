@@ -81,7 +81,8 @@ def stratum_of(label: str, cuts: Sequence[float]) -> Column:
     return idx.cast("int")
 
 
-def _literal_lookup(key: Column, mapping: dict[int, float | int], default=None) -> Column:
+def _literal_lookup(key: Column, mapping: dict, default=None) -> Column:
+    """Look ``key`` up in a small literal map (one entry per stratum); ``default`` if absent."""
     if not mapping:
         return F.lit(default)
     pairs = []
