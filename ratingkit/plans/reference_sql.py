@@ -31,14 +31,24 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
-    """The complete statement for job ``name``, shared blocks spliced in."""
-    text = _read(name)
+def splice_blocks(text: str) -> str:
+    """Replace every ``@block@`` of a statement with the shared block's text."""
     for _ in range(3):
         text = _PLACEHOLDER.sub(lambda m: _strip_comments(_read(m.group(1))), text)
     return text
 
 
+def reference_sql(name: str) -> str:
+    """The complete statement for job ``name``, shared blocks spliced in."""
+    return splice_blocks(_read(name))
+
+
+def statement_from_file(path: str) -> str:
+    """A statement kept in another folder, shared blocks spliced in."""
+    with open(path, encoding="utf-8") as handle:
+        return splice_blocks(handle.read().strip())
+
+
 def reference_sql_names() -> list[str]:
     names = [f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql")]
     return sorted(n for n in names if n not in SHARED_BLOCKS)
