@@ -161,3 +161,30 @@ def test_replayed_catalogue_batch_changes_nothing(spark, scratch_dir):
     write(second, 1)
     got = {tuple(r) for r in deliveries.current_catalogue(spark, table).collect()}
     assert got == {(1, "One again", "Drama"), (2, "Two", "Comedy")}
+
+
+def test_model_refresh_with_compaction_equals_refit(spark, scratch_dir):
+    # Made-up deliveries: seven one-line files, compacted every second batch.
+    pairs, model = os.path.join(scratch_dir, "pairs"), os.path.join(scratch_dir, "model")
+    base = spark.createDataFrame([(1, 10, 4.0, 1), (2, 11, 2.0, 2)], RATINGS)
+    refresh.seed_pairs(base, pairs)
+    write = refresh.refresh_batch_writer(spark, pairs, model, lam=1.0, compact_every=2)
+    lines = [(1, 11, 5.0), (2, 10, 3.0), (3, 10, 4.5), (1, 10, 2.0), (3, 12, 1.0), (2, 12, 4.0),
+             (1, 10, 4.0)]
+    for batch_id, (u, m, r) in enumerate(lines):
+        write(spark.createDataFrame([(f"r-{batch_id}", 1, f"{u}::{m}::{r}::9")], LINES), batch_id)
+        if batch_id == 4:
+            write(spark.createDataFrame([(f"r-{batch_id}", 1, f"{u}::{m}::{r}::9")], LINES), batch_id)
+    got = {(r["effect"], r["key"]): (r["n"], r["value"])
+           for r in refresh.current_model(spark, model).collect()}
+    rows = [(1, 10, 4.0), (2, 11, 2.0)] + lines
+    mu = sum(r for _, _, r in rows) / len(rows)
+    b_i = {}
+    for m in {m for _, m, _ in rows}:
+        mine = [r for _, mm, r in rows if mm == m]
+        b_i[m] = sum(r - mu for r in mine) / (len(mine) + 1.0)
+    assert got[("mu", None)] == (len(rows), pytest.approx(mu))
+    for u in {u for u, _, _ in rows}:
+        mine = [(m, r) for uu, m, r in rows if uu == u]
+        expected = sum(r - mu - b_i[m] for m, r in mine) / (len(mine) + 1.0)
+        assert got[("user", str(u))] == (len(mine), pytest.approx(expected))
