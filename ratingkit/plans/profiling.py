@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ratingkit.functions.columns import release_year
 from ratingkit.operators import profile as prof
 from ratingkit.operators.effects import FOUR_EFFECTS, fit_bias_model
-from ratingkit.operators.shape import with_columns
 from ratingkit.operators.histogram import binned_histogram, labelled_union, log10_histogram
+from ratingkit.operators.shape import with_columns
 from ratingkit.operators.smooth import loess
 from ratingkit.plans.common import snapshot_model_rows, train_with_year
-from ratingkit.sources.tables import load_table
+from ratingkit.sources.tables import load_table, table_path
 
 # Genres whose rating distributions are compared side by side.
 PANEL_GENRES = ("Drama", "Comedy", "Thriller", "Romance")
@@ -34,7 +34,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count, and each column's name, position and type per table."""
     names = ("ratings", "movies", "train_snapshot", "holdout_snapshot")
-    return prof.table_profile({name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return prof.table_profile({name: spark.read.parquet(table_path(data_dir, name))
                                for name in names})
 
 
