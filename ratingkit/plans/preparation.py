@@ -97,10 +97,20 @@ def write_split(split: DataFrame, base: str) -> tuple[str, str]:
 
 
 def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           fraction: float = 0.1, seed: int = 1) -> DataFrame:
-    """Validate and enrich ratings, split them and write the train and validation tables."""
+                           fraction: float = 0.1, seed: int = 1,
+                           enriched: DataFrame | None = None) -> DataFrame:
+    """Validate and enrich ratings, split them and write the train and validation tables.
+
+    Invalid ratings go to the quarantine.  The enriched rows feed the hold-out
+    directly (it writes them once, with their hash), so no separate enriched
+    table is written unless the caller passes one it already wrote.
+    """
     base = out_dir or new_work_dir(spark, "split")
-    enriched = build_enriched_ratings(spark, data_dir, base)
+    if enriched is None:
+        ratings = load_table(spark, data_dir, "ratings")
+        ingest.invalid_ratings(ratings).write.mode("overwrite") \
+            .parquet(os.path.join(base, "rating_quarantine"))
+        enriched = ingest.enriched_valid_ratings(ratings, load_table(spark, data_dir, "movies"))
     train_path, validation_path = write_split(split_enriched(enriched, fraction, seed),
                                               os.path.join(base, "split"))
     train = spark.read.parquet(train_path).withColumn("split", F.lit("train"))
@@ -117,7 +127,8 @@ def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
     validation table and writes the comparison table.
     """
     base = out_dir or new_work_dir(spark, "analysis")
-    split_train_validation(spark, data_dir, base)
+    enriched = build_enriched_ratings(spark, data_dir, base)
+    split_train_validation(spark, data_dir, base, enriched=enriched)
     train = spark.read.parquet(os.path.join(base, "split", "split=train"))
     validation = spark.read.parquet(os.path.join(base, "split", "split=validation"))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
