@@ -115,3 +115,21 @@ def test_snapshot_rewrite_replaces(spark, scratch_dir):
     assert Counter(tuple(r) for r in back.filter("split = 'train'").drop("split").collect()) == \
         Counter(_ratings(20))
     assert back.drop("split").schema == train.schema
+
+
+def test_approximate_cuts_for_a_continuous_label(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up continuous scores for the test.
+    rows = [(i, i % 17, rng.random() * 100, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "userId long, movieId long, score double, timestamp long")
+    parts = [F.col("userId"), F.col("movieId"), F.col("timestamp")]
+    flagged = stratified_holdout(df, "score", 0.1, 1, hash_parts=parts, exact_cuts=False)
+    assert flagged.count() == 4000
+    cuts, _ = split_mod.label_summary(df, "score", exact=False)
+    per = (flagged.withColumn("s", split_mod.stratum_of("score", cuts)).groupBy("s")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("held_out").cast("int")).alias("h"))
+           .collect())
+    assert len(per) == len(cuts) - 1
+    assert all(r["h"] == math.ceil(0.1 * r["n"]) for r in per)
