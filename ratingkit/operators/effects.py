@@ -360,3 +360,28 @@ def best_lambda(curve: DataFrame, lambda_col: str = "lambda", rmse_col: str = "r
     return (scored.orderBy(F.col(rmse_col).asc(), F.col(lambda_col).asc()).limit(1)
             .select(F.col(lambda_col).cast("double").alias("lambda"),
                     F.col(rmse_col).cast("double").alias("rmse")))
+
+
+# Types of the key columns when a saved model is read back (keys are stored as text).
+KEY_TYPES = {"movieId": "bigint", "userId": "bigint", "year": "int", "genres": "string"}
+
+
+def model_from_long_table(long: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
+                          label: str = "rating") -> BiasModel:
+    """Rebuild a one-lambda model from its ``(effect, key, n, value)`` table.
+
+    The inverse of :meth:`BiasModel.long_table` with ``with_mu=True``: ``mu``
+    comes from the ``'mu'`` row, each effect table from its rows with the key
+    cast back to the key column's type.
+    """
+    mu_row = long.filter(F.col("effect") == "mu").select("n", "value").first()
+    if mu_row is None:
+        raise ValueError("the model table has no 'mu' row")
+    tables = []
+    for spec in keys:
+        rows = long.filter(F.col("effect") == spec.name)
+        tables.append(rows.select(
+            F.col("key").cast(KEY_TYPES.get(spec.column, "string")).alias(spec.column),
+            F.col("n").cast("bigint").alias("n"), F.array(F.col("value")).alias("effect")))
+    return BiasModel(mu=mu_row["value"], n_rows=int(mu_row["n"]), lambdas=(0.0,),
+                     keys=tuple(keys), tables=tuple(tables), label=label)

@@ -174,6 +174,18 @@ def final_model_effects(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select("effect", "key", "n", "value")
 
 
+def score_with_saved_model(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
+    """Predict ``rows`` with a model written by :func:`final_model_effects`.
+
+    The saved table holds one lambda, so the predictions equal those of the
+    fit at the chosen lambda; unseen key values give NULL predictions.
+    """
+    from ratingkit.operators.effects import model_from_long_table
+
+    model = model_from_long_table(spark.read.parquet(model_path))
+    return predict(model, rows)
+
+
 def comparison_from_model(model, validation: DataFrame) -> DataFrame:
     """Six labelled RMSEs: the nested models at lambda 0, then the tuned four-effect model.
 

@@ -199,3 +199,22 @@ def test_effect_rank_agreement_matches_pandas(spark, small_dir):
         expected = both["e_a"].round(10).rank().corr(both["e_b"].round(10).rank())
         assert got[lam]["n_movies"] == len(both)
         assert abs(got[lam]["spearman"] - expected) < 1e-9
+
+
+def test_saved_model_scores_like_the_fit(spark, small_dir, scratch_dir):
+    import os
+
+    from ratingkit.operators.effects import MAIN_GRID, predict
+    from ratingkit.plans.common import snapshot_model_rows
+    from ratingkit.plans.modeling import best_lambda_of_sweep, final_model_effects, score_with_saved_model
+
+    final_model_effects(spark, small_dir, out_dir=scratch_dir).count()
+    lam = best_lambda_of_sweep(spark, small_dir).first()["lambda"]
+    rows = snapshot_model_rows(spark, small_dir)
+    fitted = fit_bias_model(rows.train, FOUR_EFFECTS, MAIN_GRID)
+    expected = {(r["userId"], r["movieId"], r["timestamp"]): r["prediction"]
+                for r in predict(fitted, rows.validation, lam).collect()}
+    saved = score_with_saved_model(spark, os.path.join(scratch_dir, "model"), rows.validation)
+    got = {(r["userId"], r["movieId"], r["timestamp"]): r["prediction"] for r in saved.collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
