@@ -48,8 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingkit-ckpt-"))
+    else:
+        # A folder on the driver's disk is not visible to executors on other machines.
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return sc.getCheckpointDir()
 
 
