@@ -40,7 +40,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a private temp folder only when none is set."""
+    """The session's checkpoint folder; a private temp folder only for local masters without one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
