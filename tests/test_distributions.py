@@ -88,3 +88,19 @@ def test_report_renders_one_table_per_section(spark, small_dir):
     n_bins = report.filter("section = 'rating_histogram'").count()
     assert one["markdown"].startswith("## rating_histogram - rating")
     assert one["markdown"].count("\n| ") == n_bins + 2  # header, rule, one line per bin
+
+
+def test_report_sections_agree_with_the_profiles(spark, small_dir):
+    from ratingkit.operators.profile import null_profile
+    from ratingkit.plans.profiling import rating_histogram
+    from ratingkit.plans.report import exploration_report
+    from ratingkit.sources.tables import load_table
+
+    report = exploration_report(spark, small_dir)
+    nulls = null_profile(load_table(spark, small_dir, "train_snapshot")).first().asDict()
+    section = {r["note"]: bool(r["value"]) for r in report.filter(
+        "section = 'missing_values' AND series = 'train_snapshot'").collect()}
+    assert section == nulls
+    hist = {r["bin_center"]: r["n"] for r in rating_histogram(spark, small_dir).collect()}
+    shown = {r["x"]: int(r["value"]) for r in report.filter("section = 'rating_histogram'").collect()}
+    assert shown == hist
