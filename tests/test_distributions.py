@@ -104,3 +104,17 @@ def test_report_sections_agree_with_the_profiles(spark, small_dir):
     hist = {r["bin_center"]: r["n"] for r in rating_histogram(spark, small_dir).collect()}
     shown = {r["x"]: int(r["value"]) for r in report.filter("section = 'rating_histogram'").collect()}
     assert shown == hist
+
+
+def test_write_report_writes_one_table_per_record(spark, small_dir, scratch_dir):
+    import os
+
+    from ratingkit.plans.report import exploration_report, render_sections, write_report
+
+    report = exploration_report(spark, small_dir)
+    target = os.path.join(scratch_dir, "report")
+    write_report(report, target)
+    # Each Markdown table spans several lines, so count the section titles.
+    text = spark.read.text(target).collect()
+    titles = [r["value"] for r in text if r["value"].startswith("## ")]
+    assert len(titles) == render_sections(report).count()
