@@ -29,8 +29,8 @@ from ratingkit.llm.tables import fold_of, map_batches, utf8_texts_of
 
 COORDINATES = 1 << 20
 MAX_EXAMPLES = 12_000
-EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 0.1
+EPOCHS = 5
+ALPHA, BETA, L1, L2 = 0.2, 1.0, 6.0, 0.1
 THRESHOLD = 0.3
 WORD_BLOCK = 1 << 16  # words hashed at a time, bounding memory for very long texts
 
