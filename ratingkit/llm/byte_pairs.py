@@ -63,15 +63,22 @@ def split_words(text: str) -> list[str]:
 
 
 class Memo(dict):
-    """Values of a function by text, computed on first use; emptied when ``limit`` is reached."""
+    """Values of a function by text, computed on first use.
+
+    At ``limit`` texts the memo starts anew but keeps the old values aside until
+    the next time, so texts still in use move over instead of being recomputed.
+    """
 
     def __init__(self, function: Callable[[str], Any], limit: int):
         super().__init__()
-        self._function, self._limit = function, limit
+        self._function, self._limit, self._old = function, limit, {}
 
     def __missing__(self, text: str) -> Any:
-        value = self._function(text)
+        value = self._old.get(text)
+        if value is None:
+            value = self._function(text)
         if len(self) >= self._limit:
+            self._old = dict(self)
             self.clear()
         self[text] = value
         return value
@@ -121,12 +128,15 @@ class BytePairs:
         for token, token_id in vocabulary.items():
             self.pieces[token_id] = bytes(as_byte[c] for c in token)
         self.byte_ids = [vocabulary[c] for c in byte_characters()]
-        # (left id, right id) packed in one integer -> merge rank, and rank -> merged id.
-        self.ranks: dict[int, int] = {}
+        # Left id -> right id -> merge rank, and rank -> merged id.
+        nothing: dict[int, int] = {}
+        self.ranks = [nothing] * len(self.pieces)
         self.merged: list[int] = []
         for rank, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[vocabulary[left] << 32 | vocabulary[right]] = rank
+            if self.ranks[vocabulary[left]] is nothing:
+                self.ranks[vocabulary[left]] = {}
+            self.ranks[vocabulary[left]][vocabulary[right]] = rank
             self.merged.append(vocabulary[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for token, token_id in self.special.items():
@@ -140,19 +150,19 @@ class BytePairs:
         if len(word) > SHORT_WORD:
             return self._merge_long(word)
         ids = [self.byte_ids[b] for b in word]
-        rank_of = self.ranks.get
-        ranks = [rank_of(a << 32 | b, NO_RANK) for a, b in zip(ids, ids[1:])]
+        table, merged = self.ranks, self.merged
+        ranks = [table[a].get(b, NO_RANK) for a, b in zip(ids, ids[1:])]
         while ranks:
             lowest = min(ranks)
             if lowest == NO_RANK:
                 break
             i = ranks.index(lowest)
-            ids[i] = self.merged[lowest]
+            ids[i] = new = merged[lowest]
             del ids[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_of(ids[i - 1] << 32 | ids[i], NO_RANK)
+                ranks[i - 1] = table[ids[i - 1]].get(new, NO_RANK)
             if i < len(ranks):
-                ranks[i] = rank_of(ids[i] << 32 | ids[i + 1], NO_RANK)
+                ranks[i] = table[new].get(ids[i + 1], NO_RANK)
         return ids
 
     def _merge_long(self, word: bytes) -> list[int]:
@@ -160,14 +170,14 @@ class BytePairs:
         ids: list[int] = [self.byte_ids[b] for b in word]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        rank_of = self.ranks.get
+        table = self.ranks
         heap = [(rank, i) for i in range(n - 1)
-                if (rank := rank_of(ids[i] << 32 | ids[i + 1])) is not None]
+                if (rank := table[ids[i]].get(ids[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
             j = after[i] if ids[i] >= 0 else n
-            if j >= n or rank_of(ids[i] << 32 | ids[j]) != rank:
+            if j >= n or table[ids[i]].get(ids[j]) != rank:
                 continue  # one of the two parts has changed since
             ids[i], ids[j] = self.merged[rank], -1
             after[i] = k = after[j]
@@ -175,7 +185,7 @@ class BytePairs:
                 before[k] = i
             for left, right in ((before[i], i), (i, k)):
                 if left >= 0 and right < n:
-                    new = rank_of(ids[left] << 32 | ids[right])
+                    new = table[ids[left]].get(ids[right])
                     if new is not None:
                         heapq.heappush(heap, (new, left))
         return [i for i in ids if i >= 0]
