@@ -25,7 +25,7 @@ SHORT_WORD = 96  # bytes; longer words merge through a heap
 NO_RANK = 1 << 30  # rank of a pair that no merge joins
 
 # Two white-space runs meet at a space: cutting the text there would split a run in two.
-_RUN_ACROSS_SPACE = re.compile(r"[^\S ] [^\S ]|  ")
+_RUN_ACROSS_SPACE = re.compile(r"[^\S ] (?:[^\S ]|\Z)|  ")
 
 
 # Letters and numbers of Unicode 17, which the split pattern's tables (Unicode 16) take for symbols.

@@ -265,7 +265,7 @@ def _count_windows(suffixes: DataFrame) -> DataFrame:
 
 def _merge_sort(suffixes: DataFrame, count: int) -> DataFrame:
     """Repeated windows found by the distributed merge sort of the suffixes."""
-    parts = -(-count // STRETCHES_PER_TASK)
+    parts = max(1, -(-count // STRETCHES_PER_TASK))
     head = F.substring("suffix", 1, ANCHOR)
     sample = [] if parts < 2 else sorted(bytes(row[0]) for row in suffixes.orderBy(F.xxhash64("anchor"))
                                          .select(head).limit(parts * SPLITTERS_PER_TASK).collect())
