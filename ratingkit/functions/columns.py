@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 HALF_STAR_SCALE = tuple(i / 2 for i in range(1, 11))
 
 # Outer white space stripped from delivered lines: space, tab, CR and LF.
-OUTER_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+OUTER_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 # Byte-order mark that may open a delivered text file.
 BYTE_ORDER_MARK = "\ufeff"
 
-UNSIGNED_INT_PATTERN = r"^[0-9]+$"
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
-UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# "\\z" is the very end; "$" would also match before a final line terminator.
+UNSIGNED_INT_PATTERN = r"^[0-9]+\z"
+SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
+UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -63,6 +64,11 @@ def signed_decimal(text: str | Column) -> Column:
     return F.when(text.rlike(SIGNED_DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def year_of_epoch(seconds: str | Column) -> Column:
+    """Calendar year (UTC) of epoch seconds; NULL for a time too far off for a date."""
+    return F.year(F.date_from_unix_date(F.floor(col_of(seconds) / 86400).try_cast("int")))
+
+
 def is_half_star(rating: str | Column) -> Column:
     """True when the rating is one of 0.5, 1, ..., 5; false for NULL, NaN and off-scale."""
     rating = col_of(rating)

@@ -57,7 +57,7 @@ USER = EffectKey("user", "userId", "b_u")
 YEAR = EffectKey("year", "year", "b_y", small=True)
 GENRES = EffectKey("genres", "genres", "b_g", small=True)
 
-# Most small-keyed effects fitted together from one pass (the cube has 2^n groupings).
+# Most small-keyed effects fitted together from one pass (every pair of them is summed up).
 MAX_SHARED_TAIL = 3
 FOUR_EFFECTS = (MOVIE, USER, YEAR, GENRES)
 
@@ -235,37 +235,31 @@ def _fit_shared_tail(base: DataFrame, keys: tuple[EffectKey, ...], tables: list[
         S_k(v) = R_k(v) - sum over earlier tail effects j, values w of c_kj(v, w) * e_j(w)
 
     where ``R_k`` sums ``rating - mu - (effects before the tail)`` over the rows
-    of ``v`` and ``c_kj(v, w)`` counts the rows with both values.  One ``cube``
-    over the tail's key columns yields every ``R_k`` and ``c_kj`` in a single
-    scan (and a single join with the large earlier effect tables); the rest is
-    arithmetic on tables with one row per key value or value pair.
+    of ``v`` and ``c_kj(v, w)`` counts the rows with both values.  One
+    aggregation by all the tail's key columns, in a single scan (and a single
+    join with the large earlier effect tables), is summed up to every ``R_k`` and
+    ``c_kj``; the rest is arithmetic on tables with one row per key value or
+    value pair.
     """
     tail = keys[start:]
     cols = [k.column for k in tail]
     joined = attach_effect_arrays(base, keys[:start], tables)
     residuals = [F.col(label) - _prediction_at(mu, start, pos) for pos in range(len(grid))]
-    cube = joined.cube(*cols).agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"),
+    combined = joined.groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("n"),
         F.count(residuals[0]).alias("_n_ok"),
         *[F.sum(r).alias(f"_s{pos}") for pos, r in enumerate(residuals)])
     if checkpoint:
-        cube = materialize(cube, "effect-tail-sums")
-    full = (1 << len(cols)) - 1
-
-    def grouped(*idx: int) -> int:
-        gid = full
-        for i in idx:
-            gid ^= 1 << (len(cols) - 1 - i)
-        return gid
+        combined = materialize(combined, "effect-tail-sums")
+    sum_columns = ["n", "_n_ok", *[f"_s{pos}" for pos in range(len(grid))]]
 
     fitted: list[DataFrame] = []
     for i, spec in enumerate(tail):
-        sums = cube.filter(F.col("_gid") == grouped(i)).select(
-            spec.column, "n", "_n_ok", *[f"_s{pos}" for pos in range(len(grid))])
+        sums = combined.groupBy(spec.column).agg(*[F.sum(name).alias(name) for name in sum_columns])
         for j in range(i):
             other = tail[j]
-            pairs = cube.filter(F.col("_gid") == grouped(i, j)).select(
-                F.col(spec.column).alias("_v"), F.col(other.column).alias("_w"), F.col("n").alias("_c"))
+            pairs = combined.groupBy(F.col(spec.column).alias("_v"), F.col(other.column).alias("_w")).agg(
+                F.sum("n").alias("_c"))
             effect_j = fitted[j].select(F.col(other.column).alias("_w2"), F.col("effect").alias("_e"))
             linked = pairs.join(effect_j, pairs["_w"].eqNullSafe(effect_j["_w2"]), "inner")
             correction = linked.groupBy("_v").agg(*[

@@ -6,32 +6,20 @@ first bin (that of the series minimum ``m``) is also closed on the left:
 instead of a width, ``w = (M - m) / (B - 1)``, or 0.1 when ``M = m``.  Empty
 bins between the first and the last are kept with ``n = 0``.
 
-Two aggregations run over the values: per-series ``min``/``max`` and the
-per-``(series, k)`` counts, both with map-side partial aggregation.  The
-per-series statistics are collected only after checking that there are few
-series, then applied as literals, so the value rows are never joined or
-shuffled before the partial count.
+The rows are first counted per series and distinct value.  The range of each
+series and the bins both follow from those counts.  A NULL series label is a
+series of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.columns import histogram_bin
-
-# Most series whose statistics are inlined as literals; beyond it they are joined.
-MAX_LITERAL_SERIES = 1000
-
-def _lookup(series: str | None, rows, field: str) -> Column:
-    if series is None:
-        return F.lit(rows[0][field]).cast("double")
-    pairs = []
-    for row in rows:
-        pairs += [F.lit(row[series]), F.lit(row[field]).cast("double")]
-    return F.create_map(*pairs)[F.col(series)]
+from ratingkit.session import materialize
 
 
 def binned_histogram(values: DataFrame, value: str, series: str | None = None,
@@ -46,39 +34,24 @@ def binned_histogram(values: DataFrame, value: str, series: str | None = None,
     if (width is None) == (bins is None):
         raise ValueError("give exactly one of width and bins")
     x = F.col(value)
-    present = values.filter(x.isNotNull() & ~F.isnan(x))
     keys = [series] if series else []
-    stat_aggs = [F.min(value).alias("_lo_v"), F.max(value).alias("_hi_v")]
-    if isinstance(bins, str):
-        stat_aggs.append(F.max(bins).alias("_B"))
-    stats = present.groupBy(*keys).agg(*stat_aggs)
-    if width is not None:
-        w = F.lit(float(width))
-    else:
-        b = F.col("_B") if isinstance(bins, str) else F.lit(int(bins))
-        w = F.when(F.col("_hi_v") > F.col("_lo_v"), (F.col("_hi_v") - F.col("_lo_v")) / (b - 1)).otherwise(F.lit(0.1))
-    stats = stats.withColumn("_w", w.cast("double"))
-    stats = stats.withColumn("_k_lo", histogram_bin("_lo_v", F.col("_w"), F.col("_lo_v"))) \
-                 .withColumn("_k_hi", histogram_bin("_hi_v", F.col("_w"), F.col("_lo_v")))
-    rows = stats.limit(MAX_LITERAL_SERIES + 1).collect()
-    if not rows:
-        schema = ([f"{series} string"] if series else []) + [
-            "k bigint", "bin_lo double", "bin_hi double", "bin_center double", "n bigint"]
-        return values.sparkSession.createDataFrame([], ", ".join(schema))
-    if len(rows) <= MAX_LITERAL_SERIES:
-        binned = present.select(*keys, x.alias("_x"), *( [F.col(weight).alias("_wt")] if weight else []))
-        binned = binned.withColumn(
-            "k", histogram_bin("_x", _lookup(series, rows, "_w"), _lookup(series, rows, "_lo_v")))
-        grid_source = values.sparkSession.createDataFrame(rows, stats.schema)
-    else:
-        binned = present.join(stats, keys).select(
-            *keys, x.alias("_x"), *([F.col(weight).alias("_wt")] if weight else []),
-            histogram_bin(x, F.col("_w"), F.col("_lo_v")).alias("k"))
-        grid_source = stats
-    n_expr = F.sum("_wt").cast("bigint") if weight else F.count(F.lit(1))
-    counts = binned.groupBy(*keys, "k").agg(n_expr.alias("n"))
-    grid = grid_source.select(*keys, "_w", F.explode(F.sequence("_k_lo", "_k_hi")).alias("k"))
-    out = grid.join(counts, [*keys, "k"], "left")
+    label = F.col(series) if series else F.lit(0)
+    count = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    bin_count = F.max(bins) if isinstance(bins, str) else F.lit(bins)
+    counted = (values.filter(x.isNotNull() & ~F.isnan(x)).groupBy(label.alias("_label"), x.alias("_x"))
+               .agg(count.alias("_n"), bin_count.alias("_B")))
+    if width is None:
+        counted = materialize(counted, "histogram-values")  # often costly per-key values, needed twice
+    low, high = F.col("_lo"), F.col("_hi")
+    fitted = F.when(high > low, (high - low) / (F.col("_B") - 1)).otherwise(F.lit(0.1))
+    stats = (counted.groupBy("_label").agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.max("_B").alias("_B"))
+             .select(F.col("_label").alias("_of"), "_lo", "_hi",
+                     (F.lit(float(width)) if width is not None else fitted).cast("double").alias("_w")))
+    counts = (counted.join(stats, F.col("_label").eqNullSafe(F.col("_of")))
+              .groupBy("_label", histogram_bin("_x", F.col("_w"), low).alias("_k")).agg(F.sum("_n").alias("n")))
+    grid = stats.select(F.col("_of").alias(series or "_series"), "_w", F.explode(F.sequence(
+        histogram_bin("_lo", F.col("_w"), low), histogram_bin("_hi", F.col("_w"), low))).alias("k"))
+    out = grid.join(counts, F.col(series or "_series").eqNullSafe(F.col("_label")) & (F.col("k") == F.col("_k")), "left")
     k = F.col("k")
     return out.select(
         *keys, k,

@@ -26,6 +26,7 @@ Instead:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,7 +128,8 @@ def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0
         "_stratum", "_b", "_c",
         F.sum("_c").over(running).alias("_cum"),
         F.sum("_c").over(whole).alias("_n"))
-    quota = F.ceil(F.lit(float(fraction)) * F.col("_n"))
+    # Exact decimals: in floating point 0.07 of 100 rows would round up to 8.
+    quota = F.ceil(F.lit(Decimal(str(fraction))) * F.col("_n")).cast("bigint")
     edges = (cum.withColumn("_quota", quota)
              .filter((F.col("_cum") - F.col("_c") < F.col("_quota")) & (F.col("_cum") >= F.col("_quota")))
              .select("_stratum", "_b", (F.col("_cum") - F.col("_c")).alias("_before"), "_quota")

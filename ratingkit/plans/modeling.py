@@ -334,20 +334,28 @@ def effect_stability(spark: SparkSession, data_dir: str, seed: int = 1) -> DataF
     return parts[0].unionByName(parts[1])
 
 
-def _average_rank(value: str, part: str) -> "F.Column":
-    """Rank with ties sharing the mean of their positions, within ``part``."""
-    lowest = F.rank().over(Window.partitionBy(part).orderBy(value))
-    ties = F.count(F.lit(1)).over(Window.partitionBy(part, value))
-    return lowest + (ties - 1) / 2.0
+def _with_average_rank(rows: DataFrame, value: str, part: str, name: str) -> DataFrame:
+    """Add the rank of ``value`` within ``part``, ties sharing the mean of their positions.
+
+    Values are ranked within narrow ranges, on top of the number of rows in the
+    lower ranges, so no task sorts a whole part.
+    """
+    ranged = rows.withColumn("_range", F.floor(F.col(value) * 256))
+    sizes = ranged.groupBy(part, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = sizes.select(part, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_lower"))
+    within = F.rank().over(Window.partitionBy(part, "_range").orderBy(value))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(part, "_range", value))
+    return (ranged.join(lower, [part, "_range"])
+            .withColumn(name, F.col("_lower") + within + (ties - 1) / 2.0).drop("_range", "_lower"))
 
 
-def effect_rank_agreement(spark: SparkSession, data_dir: str, min_ratings: int = 5,
-                          seed: int = 1) -> DataFrame:
+def effect_rank_agreement(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Spearman rank correlation of movie effects fitted on two halves, per lambda.
 
     The training rows are cut into two seeded halves (half of each rating
     stratum) and the movie effect is fitted on each over the lambda grid.
-    Movies with at least ``min_ratings`` rows in both halves are ranked by
+    Movies that occur in both halves are ranked by
     their effect in each half (ties share the mean rank) and the two rankings
     are correlated; effects equal to 10 decimals count as ties, so rounding
     noise does not order equal effects.  Shrinkage changes the order of movies with few ratings,
@@ -365,11 +373,10 @@ def effect_rank_agreement(spark: SparkSession, data_dir: str, min_ratings: int =
                                F.col("effect").alias("_a"))
     b = second.tables[0].select(F.col("movieId").alias("_k"), F.col("n").alias("_nb"),
                                 F.col("effect").alias("_b"))
-    both = (a.join(b, "_k").filter((F.col("_na") >= min_ratings) & (F.col("_nb") >= min_ratings)))
+    both = a.join(b, "_k")
     cells = both.select(F.posexplode(F.arrays_zip("_a", "_b")).alias("_pos", "_ab")).select(
         "_pos", F.round(F.col("_ab._a"), 10).alias("_x"), F.round(F.col("_ab._b"), 10).alias("_y"))
-    ranked = cells.select("_pos", _average_rank("_x", "_pos").alias("_rx"),
-                          _average_rank("_y", "_pos").alias("_ry"))
+    ranked = _with_average_rank(_with_average_rank(cells, "_x", "_pos", "_rx"), "_y", "_pos", "_ry")
     stats = ranked.groupBy("_pos").agg(F.count(F.lit(1)).alias("n_movies"),
                                        F.corr("_rx", "_ry").alias("spearman"))
     lambdas = F.array(*[F.lit(x) for x in MAIN_GRID])

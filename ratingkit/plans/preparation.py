@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingkit.functions.columns import year_of_epoch
 from ratingkit.operators import joins
 from ratingkit.operators.effects import FOUR_EFFECTS, MAIN_GRID, fit_bias_model
 from ratingkit.operators.split import stratified_holdout as flag_holdout
@@ -86,14 +87,20 @@ def split_enriched(enriched: DataFrame, fraction: float = 0.1, seed: int = 1) ->
     return joins.warm_split(rest, held)
 
 
-def write_split(split: DataFrame, base: str) -> tuple[str, str]:
-    """Write the train and validation tables in one pass; return their paths.
+def write_split(split: DataFrame, base: str) -> DataFrame:
+    """Write the train and validation tables in one pass and return both, told apart by ``split``.
 
     The rows are written once, partitioned by ``split``, so the hold-out and the
-    warm split run a single time; each partition folder is a table of its own.
+    warm split run a single time.  A part without rows has no folder, so the
+    parent folder is read with the known schema.
     """
     split.write.mode("overwrite").partitionBy("split").parquet(base)
-    return os.path.join(base, "split=train"), os.path.join(base, "split=validation")
+    return split.sparkSession.read.schema(split.schema).parquet(base)
+
+
+def parts_of(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train and validation rows of a split."""
+    return tuple(split.filter(F.col("split") == part).drop("split") for part in ("train", "validation"))
 
 
 def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -111,11 +118,7 @@ def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | No
         ingest.invalid_ratings(ratings).write.mode("overwrite") \
             .parquet(os.path.join(base, "rating_quarantine"))
         enriched = ingest.enriched_valid_ratings(ratings, load_table(spark, data_dir, "movies"))
-    train_path, validation_path = write_split(split_enriched(enriched, fraction, seed),
-                                              os.path.join(base, "split"))
-    train = spark.read.parquet(train_path).withColumn("split", F.lit("train"))
-    validation = spark.read.parquet(validation_path).withColumn("split", F.lit("validation"))
-    return train.unionByName(validation)
+    return write_split(split_enriched(enriched, fraction, seed), os.path.join(base, "split"))
 
 
 def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
@@ -128,9 +131,7 @@ def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
     """
     base = out_dir or new_work_dir(spark, "analysis")
     enriched = build_enriched_ratings(spark, data_dir, base)
-    split_train_validation(spark, data_dir, base, enriched=enriched)
-    train = spark.read.parquet(os.path.join(base, "split", "split=train"))
-    validation = spark.read.parquet(os.path.join(base, "split", "split=validation"))
+    train, validation = parts_of(split_train_validation(spark, data_dir, base, enriched=enriched))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
     path = os.path.join(base, "model_comparison")
     comparison_from_model(model, validation).write.mode("overwrite").parquet(path)
@@ -147,10 +148,11 @@ def snapshot_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_snapshot(spark, store, ("train", "holdout"))
 
 
-def temporal_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_holdout_comparison(spark: SparkSession, data_dir: str, first_held_year: int | None = None) -> DataFrame:
     """The six-model comparison on a split by time: the last rating year is held out.
 
-    Valid enriched ratings of the latest calendar year (UTC) are the hold-out;
+    Valid enriched ratings from ``first_held_year`` on (by default the latest
+    calendar year, UTC) are the hold-out; a rating too far off for a date stays in training;
     held-out rows whose user or movie never occurs earlier move to training, as
     in the random split.  Forecasting the future is harder than filling random
     gaps, so these scores show how the random split's scores carry over.
@@ -158,11 +160,11 @@ def temporal_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     ratings = load_table(spark, data_dir, "ratings")
     movies = load_table(spark, data_dir, "movies")
     enriched = ingest.enriched_valid_ratings(ratings, movies)
-    rating_year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
-    last = enriched.agg(F.max(rating_year).alias("_y")).first()["_y"]
-    is_last = rating_year == F.lit(last)
+    rating_year = year_of_epoch("timestamp")
+    if first_held_year is None:
+        first_held_year = enriched.agg(F.max(rating_year)).first()[0]
+    is_last = F.coalesce(rating_year >= F.lit(first_held_year), F.lit(False))
     split = joins.warm_split(enriched.filter(~is_last), enriched.filter(is_last))
-    train = split.filter(F.col("split") == "train").drop("split")
-    validation = split.filter(F.col("split") == "validation").drop("split")
+    train, validation = parts_of(write_split(split, new_work_dir(spark, "temporal-split")))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
     return comparison_from_model(model, validation)

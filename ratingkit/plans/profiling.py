@@ -194,10 +194,10 @@ def ratings_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
     years) and how the mean moves with it.  The year comes from the epoch seconds
     by day arithmetic, so it does not depend on the session time zone.
     """
-    from ratingkit.functions.columns import is_valid_rating_row
+    from ratingkit.functions.columns import is_valid_rating_row, year_of_epoch
 
     ratings = load_table(spark, data_dir, "ratings").filter(is_valid_rating_row())
-    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    year = year_of_epoch("timestamp")
     half = F.when(F.col("rating") * 2 % 2 == 1, 1.0).otherwise(0.0)
     return (ratings.select(year.alias("year"), "rating", half.alias("_half"))
             .groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
@@ -212,9 +212,9 @@ def cold_start_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
     to training as cold starts, which the random stratified split avoids.
     Returns ``year, n, new_user_share, new_movie_share, cold_share``.
     """
-    from ratingkit.functions.columns import is_valid_rating_row
+    from ratingkit.functions.columns import is_valid_rating_row, year_of_epoch
 
-    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    year = year_of_epoch("timestamp")
     ratings = (load_table(spark, data_dir, "ratings").filter(is_valid_rating_row())
                .select("userId", "movieId", year.alias("year")))
     first_user = ratings.groupBy("userId").agg(F.min("year").alias("_user_first"))

@@ -186,7 +186,7 @@ def test_effect_rank_agreement_matches_pandas(spark, small_dir):
     rows = snapshot_model_rows(spark, small_dir)
     halves = stratified_holdout(rows.train.drop("year"), "rating", 0.5, 1, flag="second")
     frame = pd.DataFrame([r.asDict() for r in halves.select("movieId", "rating", "second").collect()])
-    got = {r["lambda"]: r for r in effect_rank_agreement(spark, small_dir, min_ratings=3).collect()}
+    got = {r["lambda"]: r for r in effect_rank_agreement(spark, small_dir).collect()}
     for lam in MAIN_GRID:
         effects = []
         for part in (frame[~frame.second], frame[frame.second]):
@@ -195,7 +195,6 @@ def test_effect_rank_agreement_matches_pandas(spark, small_dir):
             effects.append(pd.DataFrame({"n": grouped.size(),
                                          "e": grouped.agg(lambda r: (r - mu).sum() / (len(r) + lam))}))
         both = effects[0].join(effects[1], lsuffix="_a", rsuffix="_b", how="inner")
-        both = both[(both.n_a >= 3) & (both.n_b >= 3)]
         expected = both["e_a"].round(10).rank().corr(both["e_b"].round(10).rank())
         assert got[lam]["n_movies"] == len(both)
         assert abs(got[lam]["spearman"] - expected) < 1e-9
