@@ -308,8 +308,9 @@ def _without_repeats(rows: DataFrame, as_text: bool) -> DataFrame:
     work = WorkTables(rows.sparkSession, "spans")
     anchors = work.write(map_batches(rows.select("row", "text"), lambda it: _gathered(_anchored(it)),
                                      "anchor long, stretch long, row long, first long, windows int, far int"), "anchors")
-    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
-                                            F.max("stretch").alias("high")).where("n > 1")
+    # Written first: a join with a table can split a frequent anchor's rows between tasks.
+    counted = work.write(anchors.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("n > 1"), "counted")
     repeated = work.write(anchors.join(counted.select("anchor", (F.col("low") != F.col("high")).alias("differ")),
                                        "anchor"), "repeated")
     work.drop("anchors")
