@@ -56,6 +56,20 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str,
                                    load_table(spark, data_dir, "movie_lines"), table, quarantine)
 
 
+def merge_rating_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge delivered lines into the ratings: one current rating per user and movie.
+
+    Writes the merged table, the invalid typed ratings and the rejected lines.
+    """
+    base = out_dir or new_work_dir(spark, "merged-ratings")
+    table, invalid, rejected = ingest.output_paths(base, "ratings", "rating_quarantine", "line_quarantine")
+    ratings, lines = (load_table(spark, data_dir, name) for name in ("ratings", "rating_lines"))
+    ingest.invalid_ratings(ratings).write.mode("overwrite").parquet(invalid)
+    ingest.rejected_rating_lines(lines).write.mode("overwrite").parquet(rejected)
+    ingest.merge_ratings(ratings, lines).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue lines cut into three text fields, then named by position and typed.
 

@@ -30,9 +30,12 @@ from ratingkit.operators.effects import (
     score_grid,
     with_effect_values,
 )
+from ratingkit.operators.joins import enrich_ratings
+from ratingkit.operators.profile import split_names
 from ratingkit.operators.recommend import rank_candidates, top_unrated
-from ratingkit.plans.common import snapshot_model_rows
-from ratingkit.session import new_work_dir
+from ratingkit.plans.common import ModelRows, snapshot_model_rows
+from ratingkit.session import materialize, new_work_dir
+from ratingkit.sources import ingest
 from ratingkit.sources.tables import load_table
 
 # Labels of the compared models, in the order they are fitted.
@@ -186,6 +189,30 @@ def score_with_saved_model(spark: SparkSession, model_path: str, rows: DataFrame
     return predict(model, rows)
 
 
+def score_rating_deliveries(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Predict newly delivered ratings with the saved final model, without refitting it.
+
+    ``model_path`` names a model written by :func:`final_model_effects`; without
+    one the final model is fitted on the saved split and written first.  Valid
+    delivery lines get title and genres from the catalogue and a prediction,
+    NULL where the model does not know a key value; rejected lines go to the
+    quarantine.  Returns the scored table read back.
+    """
+    base = out_dir or new_work_dir(spark, "scored-deliveries")
+    if model_path is None:
+        final_model_effects(spark, data_dir, base)
+        model_path = os.path.join(base, "model")
+    lines = load_table(spark, data_dir, "rating_lines")
+    scored, quarantine = ingest.output_paths(base, "scored_ratings", "quarantine")
+    ingest.rejected_rating_lines(lines).write.mode("overwrite").parquet(quarantine)
+    rows = enrich_ratings(ingest.valid_rating_lines(lines), load_table(spark, data_dir, "movies"))
+    predicted = score_with_saved_model(spark, model_path, rows.withColumn("year", release_year("title")))
+    predicted.select("source", "line_no", "userId", "movieId", "rating", "prediction") \
+        .write.mode("overwrite").parquet(scored)
+    return spark.read.parquet(scored)
+
+
 def comparison_from_model(model, validation: DataFrame) -> DataFrame:
     """Six labelled RMSEs: the nested models at lambda 0, then the tuned four-effect model.
 
@@ -247,13 +274,15 @@ def top_movies_by_effect(spark: SparkSession, data_dir: str, lam: float = 5.0,
         F.col("rank").cast("int"), "movieId", "title", F.col("n").cast("bigint"), "b_i")
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, lam: float = 5.0,
-                        k: int = 10) -> DataFrame:
-    """Per training user, the ``k`` best-predicted catalogue movies it has not rated."""
-    rows = snapshot_model_rows(spark, data_dir)
+def top_picks(rows: ModelRows, catalogue: DataFrame, lam: float, k: int,
+              users: DataFrame | None = None) -> DataFrame:
+    """``(userId, rank, movieId, prediction)`` of each user's best-predicted unrated movies.
+
+    ``users`` (one ``userId`` per row) restricts the job to those users; by
+    default every training user gets a list.
+    """
     model = fit_bias_model(rows.train, FOUR_EFFECTS, [lam])
-    movies = load_table(spark, data_dir, "movies").withColumn("year", release_year("title"))
-    cand = movies.select("movieId", "year", "genres")
+    cand = catalogue.withColumn("year", release_year("title")).select("movieId", "year", "genres")
     for spec in (MOVIE, YEAR, GENRES):
         table = model.effect_table(spec, lam).drop("n")
         cand = cand.join(table, cand[spec.column].eqNullSafe(table[spec.column]), "inner") \
@@ -261,13 +290,22 @@ def recommend_for_users(spark: SparkSession, data_dir: str, lam: float = 5.0,
     cand = cand.filter(F.col("b_i").isNotNull() & F.col("b_y").isNotNull() & F.col("b_g").isNotNull())
     ranked = rank_candidates(cand.select(
         "movieId", (F.col("b_i") + F.col("b_y") + F.col("b_g")).alias("score")))
-    users = model.effect_table(USER, lam).select("userId", "b_u")
-    picks = top_unrated(users, rows.train, ranked, k=k)
+    listed = model.effect_table(USER, lam).select("userId", "b_u")
+    rated = rows.train
+    if users is not None:
+        listed, rated = listed.join(users, "userId", "left_semi"), rated.join(users, "userId", "left_semi")
+    picks = top_unrated(listed, rated, ranked, k=k)
     mu = F.lit(model.mu).cast("double")
     return picks.select("userId", F.col("rank").cast("int"), "movieId",
                         (mu + F.col("b_u") + F.col("score")).alias("prediction"))
 
 
+def recommend_for_users(spark: SparkSession, data_dir: str, lam: float = 5.0,
+                        k: int = 10) -> DataFrame:
+    """Per training user, the ``k`` best-predicted catalogue movies it has not rated."""
+    return top_picks(snapshot_model_rows(spark, data_dir), load_table(spark, data_dir, "movies"), lam, k)
+
+
 def holdout_tuned_model(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Tune lambda on one half of the validation rows and score it on the other half.
 
@@ -298,6 +336,74 @@ def holdout_tuned_model(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
         "lambda double, tune_rmse double, test_rmse double, n_tune bigint, n_test bigint")
 
 
+def with_folds(rows: DataFrame, keys=FOUR_EFFECTS, folds: int = 5) -> DataFrame:
+    """Add ``_fold`` and ``_pinned``: rows with a key value found in one fold only.
+
+    A pinned row always trains, so every scored row has known key values.  The
+    fold is ``(userId + movieId + timestamp) mod folds``, a NULL counting as 0;
+    the parts are reduced first, so large ids cannot overflow.
+    """
+    parts = [F.coalesce(F.pmod(F.col(c), F.lit(folds)), F.lit(0)) for c in ("userId", "movieId", "timestamp")]
+    dealt = rows.withColumn("_fold", F.pmod(parts[0] + parts[1] + parts[2], F.lit(folds)).cast("int"))
+    out = dealt.withColumn("_pinned", F.lit(False))
+    for spec in keys:
+        single = dealt.groupBy(F.col(spec.column).alias("_k")).agg(
+            (F.min("_fold") == F.max("_fold")).alias("_single"))
+        out = out.join(single, out[spec.column].eqNullSafe(single["_k"])) \
+            .withColumn("_pinned", F.col("_pinned") | F.col("_single")).drop("_k", "_single")
+    return out
+
+
+def cross_validated_lambda(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Choose lambda by cross-validation on the training rows; score the hold-out once.
+
+    Each fold is scored by a grid fit on the other folds.  ``cv_rmse`` pools the
+    errors of all folds; the lambda with the lowest (the smaller on a tie) is
+    refitted on all training rows and scored on the validation rows, which had
+    no part in the choice.  Returns ``lambda, cv_rmse, chosen, holdout_rmse``.
+    """
+    rows = snapshot_model_rows(spark, data_dir)
+    columns = ["rating", *[key.column for key in FOUR_EFFECTS]]
+    dealt = materialize(with_folds(rows.train, folds=folds).select(*columns, "_fold", "_pinned"), "folds")
+    squares, scored = dict.fromkeys(MAIN_GRID, 0.0), 0
+    for fold in range(folds):
+        held = (F.col("_fold") == fold) & ~F.col("_pinned")
+        model = fit_bias_model(dealt.filter(~held), FOUR_EFFECTS, MAIN_GRID)
+        curve = score_grid(model, dealt.filter(held), n_effects=[4]).collect()  # one row per lambda
+        scored += curve[0]["n"]
+        for row in curve:
+            if row["n"]:
+                missing = row["rmse"] is None or squares[row["lambda"]] is None
+                squares[row["lambda"]] = None if missing else squares[row["lambda"]] + row["rmse"] ** 2 * row["n"]
+    curve = {lam: (total / scored) ** 0.5 if scored and total is not None else None for lam, total in squares.items()}
+    usable = [(rmse, lam) for lam, rmse in curve.items() if rmse is not None]
+    best = min(usable)[1] if usable else None
+    final = None
+    if best is not None:
+        refit = fit_bias_model(rows.train, FOUR_EFFECTS, [best])
+        final = score_grid(refit, rows.validation, n_effects=[4]).first()["rmse"]
+    return spark.createDataFrame(
+        [(lam, rmse, lam == best, final if lam == best else None) for lam, rmse in curve.items()],
+        "lambda double, cv_rmse double, chosen boolean, holdout_rmse double")
+
+
+def genre_name_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
+    """An effect per single genre name; a rating counts in each of its genres.
+
+    An alternative to the effect of the whole genre string: the residuals left
+    by the movie, user and year effects are summed per genre string first, and
+    only those few sums are spread over the names.  Returns ``genre, n, b_g``.
+    """
+    rows = snapshot_model_rows(spark, data_dir)
+    model = fit_bias_model(rows.train, (MOVIE, USER, YEAR), [lam])
+    residual = F.col("rating") - F.col("prediction")
+    per_string = predict(model, rows.train).groupBy("genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(residual).alias("s"))
+    per_name = per_string.select(F.explode(split_names("genres")).alias("genre"), "n", "s")
+    return per_name.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).select(
+        "genre", "n", (F.col("s") / (F.col("n") + F.lit(lam))).alias("b_g"))
+
+
 def effect_stability(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """How much shrinkage steadies the movie and user effects, per lambda of the grid.
 

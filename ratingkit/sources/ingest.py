@@ -109,5 +109,18 @@ def build_enriched_ratings(ratings: DataFrame, movies: DataFrame, table_path: st
     return ratings.sparkSession.read.parquet(table_path)
 
 
+def merge_ratings(ratings: DataFrame, lines: DataFrame) -> DataFrame:
+    """One current rating per user and movie, from typed ratings and delivery lines.
+
+    The record with the greatest timestamp wins, then the greatest rating, so
+    neither the order nor the repetition of deliveries matters.
+    """
+    columns = ("userId", "movieId", "rating", "timestamp")
+    records = ratings.filter(is_valid_rating_row()).select(*columns).unionByName(
+        valid_rating_lines(lines).select(*columns))
+    latest = records.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("_last"))
+    return latest.select("userId", "movieId", "_last.rating", "_last.timestamp")
+
+
 def output_paths(base: str, *names: str) -> list[str]:
     return [os.path.join(base, name) for name in names]

@@ -12,7 +12,7 @@ import pytest
 
 from conftest import duckdb_over
 from helpers import rows_of, same_rows
-from ratingkit.plans import ingestion, modeling, preparation, profiling
+from ratingkit.plans import ingestion, modeling, preparation, profiling, recommending
 from ratingkit.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -81,6 +81,11 @@ JOBS = {
     "cold_start_by_rating_year": profiling.cold_start_by_rating_year,
     "temporal_holdout_comparison": preparation.temporal_holdout_comparison,
     "rmse_by_user_activity": modeling.rmse_by_user_activity,
+    "genre_name_effects": modeling.genre_name_effects,
+    "merge_rating_deliveries": ingestion.merge_rating_deliveries,
+    "score_rating_deliveries": modeling.score_rating_deliveries,
+    "similar_movies": recommending.similar_movies,
+    "recommendation_quality": recommending.recommendation_quality,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
@@ -88,7 +93,8 @@ EDGE_JOBS = ("read_ratings", "read_movies", "quarantine_rating_lines", "ingest_r
              "ingest_movie_catalogue", "quarantine_movie_lines", "upsert_movie_catalogue",
              "quarantine_invalid_ratings", "enrich_ratings", "null_profile", "rating_range",
              "genre_stats", "genre_vocabulary", "year_mean", "split_train_validation",
-             "stratified_holdout", "anti_join_removed", "model_comparison")
+             "stratified_holdout", "anti_join_removed", "model_comparison", "merge_rating_deliveries",
+             "score_rating_deliveries", "similar_movies", "genre_name_effects")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
