@@ -79,14 +79,21 @@ def build_enriched_ratings(spark: SparkSession, data_dir: str,
                                          load_table(spark, data_dir, "movies"), table, quarantine)
 
 
-def split_enriched(enriched: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+def split_rows(rows: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Seeded stratified hold-out, then warm split; one row per input row with ``split``."""
-    flagged = flag_holdout(enriched, "rating", fraction, seed, materialize_keys=True)
+    flagged = flag_holdout(rows, "rating", fraction, seed, materialize_keys=True)
     rest = flagged.filter(~F.col("held_out")).drop("held_out")
     held = flagged.filter(F.col("held_out")).drop("held_out")
     return joins.warm_split(rest, held)
 
 
+def enriched_split(valid: DataFrame, movies: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+    """Split valid ratings on their four columns, then attach titles, genres and years."""
+    split = split_rows(valid.select("userId", "movieId", "rating", "timestamp"), fraction, seed)
+    wide = ingest.with_catalogue(split, movies)
+    return wide.select(*[c for c in wide.columns if c != "split"], "split")
+
+
 def write_split(split: DataFrame, base: str) -> DataFrame:
     """Write the train and validation tables in one pass and return both, told apart by ``split``.
 
@@ -104,21 +111,17 @@ def parts_of(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           fraction: float = 0.1, seed: int = 1,
-                           enriched: DataFrame | None = None) -> DataFrame:
+                           fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Validate and enrich ratings, split them and write the train and validation tables.
 
-    Invalid ratings go to the quarantine.  The enriched rows feed the hold-out
-    directly (it writes them once, with their hash), so no separate enriched
-    table is written unless the caller passes one it already wrote.
+    Invalid ratings go to the quarantine.  The split is decided on the four
+    rating columns; titles, genres and years are attached as the result is written.
     """
     base = out_dir or new_work_dir(spark, "split")
-    if enriched is None:
-        ratings = load_table(spark, data_dir, "ratings")
-        ingest.invalid_ratings(ratings).write.mode("overwrite") \
-            .parquet(os.path.join(base, "rating_quarantine"))
-        enriched = ingest.enriched_valid_ratings(ratings, load_table(spark, data_dir, "movies"))
-    return write_split(split_enriched(enriched, fraction, seed), os.path.join(base, "split"))
+    ratings = load_table(spark, data_dir, "ratings")
+    ingest.invalid_ratings(ratings).write.mode("overwrite").parquet(os.path.join(base, "rating_quarantine"))
+    split = enriched_split(ingest.valid_ratings(ratings), load_table(spark, data_dir, "movies"), fraction, seed)
+    return write_split(split, os.path.join(base, "split"))
 
 
 def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
@@ -131,7 +134,8 @@ def ratings_to_model_comparison(spark: SparkSession, data_dir: str,
     """
     base = out_dir or new_work_dir(spark, "analysis")
     enriched = build_enriched_ratings(spark, data_dir, base)
-    train, validation = parts_of(split_train_validation(spark, data_dir, base, enriched=enriched))
+    split = enriched_split(enriched, load_table(spark, data_dir, "movies"))
+    train, validation = parts_of(write_split(split, os.path.join(base, "split")))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
     path = os.path.join(base, "model_comparison")
     comparison_from_model(model, validation).write.mode("overwrite").parquet(path)

@@ -95,10 +95,19 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.filter(~is_valid_rating_row())
 
 
+def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Typed rating rows that can enter the models."""
+    return ratings.filter(is_valid_rating_row())
+
+
+def with_catalogue(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating rows with catalogue title, genres and release year attached."""
+    return enrich_ratings(ratings, movies).withColumn("year", release_year("title"))
+
+
 def enriched_valid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid rating rows with catalogue title, genres and release year attached."""
-    valid = ratings.filter(is_valid_rating_row())
-    return enrich_ratings(valid, movies).withColumn("year", release_year("title"))
+    return with_catalogue(valid_ratings(ratings), movies)
 
 
 def build_enriched_ratings(ratings: DataFrame, movies: DataFrame, table_path: str,

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingkit.functions.columns import HALF_STAR_SCALE, is_valid_rating_row
 from ratingkit.sources.tables import RATINGS_SCHEMA
-from ratingkit.streaming.deliveries import latest_version, run_available, version_path
+from ratingkit.streaming.deliveries import VersionWriter, latest_version, run_available
 
 
 def rating_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,9 +28,7 @@ def rating_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
 
 
 def _publish_versions(table: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(table, batch_id))
-    return write_batch
+    return VersionWriter(table).write
 
 
 def movie_stats_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,

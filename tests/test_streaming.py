@@ -188,3 +188,15 @@ def test_model_refresh_with_compaction_equals_refit(spark, scratch_dir):
         mine = [(m, r) for uu, m, r in rows if uu == u]
         expected = sum(r - mu - b_i[m] for m, r in mine) / (len(mine) + 1.0)
         assert got[("user", str(u))] == (len(mine), pytest.approx(expected))
+
+
+def test_old_versions_expire_and_an_interrupted_one_is_passed_over(spark, scratch_dir):
+    writer = deliveries.VersionWriter(scratch_dir)
+    for version in range(4):
+        writer.write(spark.createDataFrame([(version,)], "n int"), version)
+    assert sorted(os.listdir(scratch_dir)) == ["version=2", "version=3"]
+    os.makedirs(os.path.join(scratch_dir, "version=4", "_temporary"))  # a write that never finished
+    assert [r["n"] for r in deliveries.latest_version(spark, scratch_dir).collect()] == [3]
+    deliveries.VersionWriter(scratch_dir).write(spark.createDataFrame([(10,)], "n int"), 10)
+    assert [r["n"] for r in deliveries.latest_version(spark, scratch_dir).collect()] == [10]
+    assert os.path.isdir(os.path.join(scratch_dir, "version=3"))  # a later run leaves earlier versions
