@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import io
 import os
-import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,13 @@ MEMBER_LINES_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
-_LINE_END = re.compile(r"\r\n|\r|\n")
 _BATCH_ROWS = 8192
 
 
-def split_text_lines(text: str) -> list[str]:
-    """Lines of a text; a final terminator does not open an empty last line."""
-    if text == "":
-        return []
-    parts = _LINE_END.split(text)
-    if text.endswith(("\n", "\r")):
-        parts.pop()
-    return parts
+def text_lines(member: BinaryIO, encoding: str = "utf-8") -> Iterator[str]:
+    """Lines of an open member, decoded as it is read; a final terminator opens no empty last line."""
+    for line in io.TextIOWrapper(member, encoding=encoding, newline=None):
+        yield line.removesuffix("\n")
 
 
 def _member_name(archive_path: str, member: str | None) -> str:
@@ -68,11 +64,11 @@ def _read_members(member: str | None, encoding: str):
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
                 name = _member_name(path, member)
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    text = archive.read(name).decode(encoding)
-                lines = split_text_lines(text)
-                for start in range(0, len(lines), _BATCH_ROWS):
-                    yield _emit(name, lines[start:start + _BATCH_ROWS], start + 1)
+                with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(name) as member_file:
+                    lines, start = text_lines(member_file, encoding), 1
+                    while block := list(islice(lines, _BATCH_ROWS)):
+                        yield _emit(name, block, start)
+                        start += len(block)
     return read
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
-from ratingkit.sources.archives import split_text_lines, zip_member_lines
+from ratingkit.sources.archives import text_lines, zip_member_lines
 
 
-def test_split_text_lines_endings():
-    assert split_text_lines("a\nb\r\nc\rd\n") == ["a", "b", "c", "d"]
-    assert split_text_lines("a\n\n") == ["a", ""]
-    assert split_text_lines("") == []
-    assert split_text_lines("x") == ["x"]
+def test_line_endings():
+    def lines(text):
+        return list(text_lines(io.BytesIO(text.encode())))
+
+    assert lines("a\nb\r\nc\rd\n") == ["a", "b", "c", "d"]
+    assert lines("a\n\n") == ["a", ""]
+    assert lines("") == []
+    assert lines("x") == ["x"]
+    assert lines("a\u2028b\x0cc\x85d") == ["a\u2028b\x0cc\x85d"]
 
 
 def test_reads_members_of_many_archives(spark, scratch_dir):
