@@ -171,10 +171,19 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate component."""
-    groups = near_duplicate_components(docs, shingle_words, id_col, text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(first, F.col(id_col).cast("long") == F.col("__kept_id"), "left_semi")
+    """One row of ``docs`` per near-duplicate component: that with the smallest id.
+
+    Rows are told apart by a key of their own, so of a repeated row one copy
+    stays.  A row without an id stays only where no row of its component has one.
+    """
+    work = WorkTables(docs.sparkSession, "one-per-group")
+    # Written first: the key must be the same each time the rows are read.
+    keyed = work.write(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
+    groups = near_duplicate_components(keyed, shingle_words, "__row", text_col).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    ranked = keyed.select("__row", F.col(id_col).cast("long").alias("id")).join(groups, "__row")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "__row")).alias("first"))
+    return keyed.join(first.select("first.__row"), "__row", "left_semi").drop("__row")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

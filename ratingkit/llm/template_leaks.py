@@ -145,10 +145,12 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     return covered.where(share >= MIN_SHARE).select("doc_id", "item_id", share.alias("share"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
-    leaked = template_leaks(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("__leaked_id"))
-    return docs.join(leaked.distinct(), F.col(id_col).cast("long") == F.col("__leaked_id"), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, told apart by their text: ids may be missing or repeated."""
+    text_key = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    leaked = template_leaks(docs.select(text_key.alias("doc_id"), F.col(text_col).alias("text")), benchmark)
+    return docs.join(leaked.select(F.col("doc_id").alias("__leaked_text")).distinct(),
+                     text_key == F.col("__leaked_text"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
