@@ -3,7 +3,9 @@
 Every word becomes a template token: a number, a capitalised name or a unit of
 measure turns into its typed placeholder, any other word into its lower-case
 letters.  A question whose names and numbers were exchanged therefore keeps its
-template.  Windows of five template tokens of the documents are hash-joined
+template.  In a second form names are ordinary words and letter case does not
+count, so texts in capitals or all in lower case are found as well; an item is
+reported when either form matches.  Windows of five template tokens of the documents are hash-joined
 with those of the benchmark.  Aligned windows then vote on the slots: within one
 alignment each benchmark value must stand for one document value and the other
 way round, or the alignment does not count.  A document contains an item when
@@ -46,6 +48,7 @@ UNITS = frozenset((
     "gram grams kilogram kilograms pound pounds litre litres liter liters second seconds minute minutes "
     "hour hours day days week weeks month months year years dollar dollars cent cents euro euros percent"
 ).split())
+FORMS = np.array([0, 0xA0761D6478BD642F], np.uint64)  # keeps windows with typed names apart from those without
 # Hashes of the typed placeholders; literal words never share them (their lowest bit is set).
 NUMBER, NAME, UNIT = 2, 4, 6
 _EDGES = re.compile(r"^[^\w$€£%+-]+|[^\w%$€£]+$")
@@ -62,7 +65,12 @@ def template_token(word: str) -> int:
             return NUMBER
         if word[:1].isupper():
             return NAME
-        word = word.lower()
+    return caseless_token(word)
+
+
+def caseless_token(word: str) -> int:
+    """As :func:`template_token` for a word that is neither a number nor typed as a name."""
+    word = _EDGES.sub("", word).casefold()
     return UNIT if word in UNITS else xxhash.xxh64_intdigest(word) | 1
 
 
@@ -78,8 +86,8 @@ def _windows(tokens: np.ndarray) -> np.ndarray:
 
 
 def _found(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, place, window, slots, n_windows)`` of the windows in ``wanted``, or of all."""
-    codes = Memo(template_token, 400_000)
+    """``(doc_id, form, place, window, slots, n_windows)`` of the windows in ``wanted``, or of all."""
+    codes, caseless = Memo(template_token, 400_000), Memo(caseless_token, 400_000)
     if wanted is not None:
         mask = np.uint64((1 << FILTER_BITS) - 1)
         possible = np.zeros(1 << FILTER_BITS, bool)
@@ -88,28 +96,32 @@ def _found(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iter
         rows: list[tuple] = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             words = text.split()
-            tokens = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-            hashes = _windows(tokens)
-            if wanted is None:
-                literal = np.convolve(tokens & np.uint64(1), np.ones(WINDOW, np.uint64), "valid") \
-                    if len(hashes) else hashes
-                places = np.flatnonzero(literal >= MIN_LITERALS)
-            else:
-                places = np.flatnonzero(possible[hashes & mask])
-                at = np.minimum(np.searchsorted(wanted, hashes[places]), len(wanted) - 1)
-                places = places[wanted[at] == hashes[places]]
-            for place in places.tolist():
-                slots = [_EDGES.sub("", w).lower() for w, token in
-                         zip(words[place:place + WINDOW], tokens[place:place + WINDOW]) if not token & np.uint64(1)]
-                rows.append((doc_id, place, int(hashes[place].view(np.int64)), slots, len(places)))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
-             pa.array(columns[3], pa.list_(pa.string())), pa.array(columns[4], pa.int64())],
-            names=["doc_id", "place", "window", "slots", "n_windows"])
-
-
-_FOUND = "doc_id long, place long, window long, slots array<string>, n_windows long"
+            typed = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+            names = np.flatnonzero(typed == NAME)
+            folded = typed.copy()
+            folded[names] = np.fromiter((caseless[words[i]] for i in names.tolist()), np.uint64, len(names))
+            for form, tokens in enumerate((typed, folded)):
+                hashes = _windows(tokens) ^ FORMS[form]
+                if wanted is None:
+                    literal = np.convolve(tokens & np.uint64(1), np.ones(WINDOW, np.uint64), "valid") \
+                        if len(hashes) else hashes
+                    places = np.flatnonzero(literal >= MIN_LITERALS)
+                else:
+                    places = np.flatnonzero(possible[hashes & mask])
+                    at = np.minimum(np.searchsorted(wanted, hashes[places]), len(wanted) - 1)
+                    places = places[wanted[at] == hashes[places]]
+                for place in places.tolist():
+                    slots = [_EDGES.sub("", w).lower() for w, token in
+                             zip(words[place:place + WINDOW], tokens[place:place + WINDOW]) if not token & np.uint64(1)]
+                    rows.append((doc_id, form, place, int(hashes[place].view(np.int64)), slots, len(places)))
+        columns = list(zip(*rows)) or [[]] * len(_FOUND_TYPES)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND_TYPES.values())],
+                                         names=list(_FOUND_TYPES))
+
+
+_FOUND = "doc_id long, form int, place long, window long, slots array<string>, n_windows long"
+_FOUND_TYPES = {"doc_id": pa.int64(), "form": pa.int32(), "place": pa.int64(), "window": pa.int64(),
+                "slots": pa.list_(pa.string()), "n_windows": pa.int64()}
 
 
 def template_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,17 +144,17 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         hits = found if hits is None else hits.union(found)
     aligned = hits.select("doc_id", "window", F.col("place").alias("at"), F.col("slots").alias("values")).join(
         items.withColumnRenamed("doc_id", "item_id"), "window").withColumn("shift", F.col("at") - F.col("place"))
-    alignment = ["doc_id", "item_id", "shift", "n_windows"]
+    alignment = ["doc_id", "item_id", "form", "shift", "n_windows"]
     pairs = F.flatten(F.collect_set(F.arrays_zip("slots", "values")))  # bounded by the item's length
     matched = aligned.groupBy(*alignment).agg(F.collect_set("place").alias("places"),
                                               F.array_distinct(pairs).alias("pairs"))
     consistent = matched.where(
         (F.size(F.array_distinct(F.col("pairs.slots"))) == F.size("pairs"))
         & (F.size(F.array_distinct(F.col("pairs.values"))) == F.size("pairs")))
-    covered = consistent.groupBy("doc_id", "item_id", "n_windows").agg(
+    covered = consistent.groupBy("doc_id", "item_id", "form", "n_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"))
     share = F.col("covered") / F.col("n_windows")
-    return covered.where(share >= MIN_SHARE).select("doc_id", "item_id", share.alias("share"))
+    return covered.where(share >= MIN_SHARE).groupBy("doc_id", "item_id").agg(F.max(share).alias("share"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

@@ -26,6 +26,12 @@ def test_verbatim_and_reparameterised_questions(make_docs, spark, prose):
         make_docs(texts), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).count() == 5
 
 
+def test_letter_case_does_not_hide_a_question(make_docs, spark, prose):
+    texts = [f"{prose(1, 30)} {QUESTION}".upper(), f"{QUESTION} {prose(2, 30)}".lower(), prose(3, 90).upper(),
+             QUESTION.upper().replace("120", "95")]
+    assert leaks(make_docs, spark, texts) == {(1, 100), (2, 100), (4, 100)}
+
+
 def test_repeated_items_and_small_blocks(make_docs, spark, monkeypatch):
     monkeypatch.setattr(template_leaks, "BLOCK_WINDOWS", 3)
     assert leaks(make_docs, spark, [QUESTION], (QUESTION, None, "", QUESTION)) == {(1, 100), (1, 103)}
