@@ -7,9 +7,11 @@ template.  In a second form names are ordinary words and letter case does not
 count, so texts in capitals or all in lower case are found as well; an item is
 reported when either form matches.  Windows of five template tokens of the documents are hash-joined
 with those of the benchmark.  Aligned windows then vote on the slots: within one
-alignment each benchmark value must stand for one document value and the other
-way round, or the alignment does not count.  A document contains an item when
-consistent alignments cover at least 0.8 of the item's windows.
+alignment each benchmark value stands for the document value it meets at most
+places (for none if two are equally frequent), and windows that contradict this
+are left out.  Two benchmark values may stand for the same document value.  A
+document contains an item when the remaining windows of all alignments cover at
+least 0.8 of the item's windows.
 
 The benchmark's window hashes are broadcast in blocks of at most
 :data:`BLOCK_WINDOWS` hashes (16 MB), each block searched against all
@@ -24,6 +26,7 @@ benchmark or document table gives no rows.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,8 +114,8 @@ def _found(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iter
                     at = np.minimum(np.searchsorted(wanted, hashes[places]), len(wanted) - 1)
                     places = places[wanted[at] == hashes[places]]
                 for place in places.tolist():
-                    slots = [_EDGES.sub("", w).lower() for w, token in
-                             zip(words[place:place + WINDOW], tokens[place:place + WINDOW]) if not token & np.uint64(1)]
+                    slots = [None if token & np.uint64(1) else _EDGES.sub("", w).lower() for w, token in
+                             zip(words[place:place + WINDOW], tokens[place:place + WINDOW])]
                     rows.append((doc_id, form, place, int(hashes[place].view(np.int64)), slots, len(places)))
         columns = list(zip(*rows)) or [[]] * len(_FOUND_TYPES)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND_TYPES.values())],
@@ -124,6 +127,30 @@ _FOUND_TYPES = {"doc_id": pa.int64(), "form": pa.int32(), "place": pa.int64(), "
                 "slots": pa.list_(pa.string()), "n_windows": pa.int64()}
 
 
+def agreeing_places(windows: list[dict]) -> list[int]:
+    """Places of the windows of one alignment that agree with its most frequent mapping of the slots."""
+    met = {(window["place"] + i, slot, value) for window in windows
+           for i, (slot, value) in enumerate(zip(window["slots"], window["values"])) if slot is not None}
+    votes: dict[str, Counter] = defaultdict(Counter)
+    for _, slot, value in met:
+        votes[slot][value] += 1
+    stands_for = {}
+    for slot, values in votes.items():
+        (value, most), *others = values.most_common(2)
+        if not others or others[0][1] < most:
+            stands_for[slot] = value
+    return [window["place"] for window in windows
+            if all(slot is None or stands_for.get(slot) == value
+                   for slot, value in zip(window["slots"], window["values"]))]
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = [agreeing_places(windows) for windows in batch.column("windows").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(places, pa.list_(pa.int64()))],
+                                         names=[*batch.schema.names[:-1], "places"])
+
+
 def template_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``(doc_id, item_id, share)`` for every document that contains a benchmark item's template."""
@@ -144,14 +171,11 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         hits = found if hits is None else hits.union(found)
     aligned = hits.select("doc_id", "window", F.col("place").alias("at"), F.col("slots").alias("values")).join(
         items.withColumnRenamed("doc_id", "item_id"), "window").withColumn("shift", F.col("at") - F.col("place"))
-    alignment = ["doc_id", "item_id", "form", "shift", "n_windows"]
-    pairs = F.flatten(F.collect_set(F.arrays_zip("slots", "values")))  # bounded by the item's length
-    matched = aligned.groupBy(*alignment).agg(F.collect_set("place").alias("places"),
-                                              F.array_distinct(pairs).alias("pairs"))
-    consistent = matched.where(
-        (F.size(F.array_distinct(F.col("pairs.slots"))) == F.size("pairs"))
-        & (F.size(F.array_distinct(F.col("pairs.values"))) == F.size("pairs")))
-    covered = consistent.groupBy("doc_id", "item_id", "form", "n_windows").agg(
+    matched = aligned.groupBy("doc_id", "item_id", "form", "n_windows", "shift").agg(
+        F.collect_set(F.struct("place", "slots", "values")).alias("windows"))  # bounded by the item's length
+    agreeing = map_batches(matched.drop("shift"), _agreeing,
+                           "doc_id long, item_id long, form int, n_windows long, places array<long>")
+    covered = agreeing.groupBy("doc_id", "item_id", "form", "n_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"))
     share = F.col("covered") / F.col("n_windows")
     return covered.where(share >= MIN_SHARE).groupBy("doc_id", "item_id").agg(F.max(share).alias("share"))

@@ -32,6 +32,19 @@ def test_letter_case_does_not_hide_a_question(make_docs, spark, prose):
     assert leaks(make_docs, spark, texts) == {(1, 100), (2, 100), (4, 100)}
 
 
+def test_shared_values_and_single_contradictions(make_docs, spark):
+    shop = "Tom has 3 apples and 5 pears left over after selling most of the fruit to friends"
+    story = ("The miller carried flour down towards the river. The baker waited there with empty sacks and carts. "
+             "The farmer brought grain from the hill before noon. The children counted every sack with great care "
+             "while their parents talked about rain, wind and harvest until evening came over the quiet valley.")
+    texts = [shop.replace("Tom", "Ann").replace("3", "4").replace("5", "4"), story.replace("The baker", "One baker")]
+    assert leaks(make_docs, spark, texts, (shop, story)) == {(1, 100), (2, 101)}
+    # A sentence opener counts as a name; where one of three differs, only its own window is left out.
+    places = template_leaks.agreeing_places([
+        {"place": at, "slots": ["the", None], "values": [value, None]} for at, value in ((0, "a"), (5, "a"), (9, "b"))])
+    assert sorted(places) == [0, 5]
+
+
 def test_repeated_items_and_small_blocks(make_docs, spark, monkeypatch):
     monkeypatch.setattr(template_leaks, "BLOCK_WINDOWS", 3)
     assert leaks(make_docs, spark, [QUESTION], (QUESTION, None, "", QUESTION)) == {(1, 100), (1, 103)}
