@@ -118,11 +118,12 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col
 
 
 def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], threshold: float = THRESHOLD,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score below the threshold."""
-    toxic = score_toxicity(docs, model, id_col, text_col).where(F.col("score") >= threshold)
-    return docs.join(toxic.select(F.col("doc_id").alias("__toxic_id")),
-                     F.col(id_col).cast("long") == F.col("__toxic_id"), "left_anti")
+               text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, told apart by their text: ids may be missing or repeated."""
+    text_key = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    scored = score_toxicity(docs.select(text_key.alias("doc_id"), F.col(text_col).alias("text")), model)
+    toxic = scored.where(F.col("score") >= threshold).select(F.col("doc_id").alias("__toxic_text"))
+    return docs.join(toxic, text_key == F.col("__toxic_text"), "left_anti")
 
 
 def learned_labels(labels: DataFrame) -> DataFrame:

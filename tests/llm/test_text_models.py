@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingkit.llm import quality_rules, suffix_tree_lm, toxicity
 
@@ -40,6 +41,8 @@ def test_toxicity_on_held_out_texts(labelled):
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, s in scores.items() if s < toxicity.THRESHOLD}
+    without_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert toxicity.drop_toxic(without_ids, model).count() == kept.count()
 
 
 def test_toxicity_of_odd_texts(labelled, make_docs, spark):
