@@ -9,12 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "train_snapshot", "holdout_snapshot")
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +49,3 @@ def spark():
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="ratingkit-case-")
-
-
-def duckdb_over(folder: str):
-    con = duckdb.connect()
-    for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con

@@ -1,9 +1,21 @@
-"""Row comparison helpers: multisets of rows with a float tolerance."""
+"""Test helpers: DuckDB over a data folder, and row multisets compared with a float tolerance."""
 
 from __future__ import annotations
 
 import math
 
+import duckdb
+
+TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "train_snapshot", "holdout_snapshot")
+
+
+def duckdb_over(folder: str):
+    """A DuckDB connection with every table of the folder as a view under its name."""
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con
+
 
 def _norm(value):
     if isinstance(value, float):

@@ -10,8 +10,7 @@ import os
 
 import pytest
 
-from conftest import duckdb_over
-from helpers import rows_of, same_rows
+from helpers import duckdb_over, rows_of, same_rows
 from ratingkit.plans import ingestion, modeling, preparation, profiling, recommending
 from ratingkit.plans.reference_sql import reference_sql
 
