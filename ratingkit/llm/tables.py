@@ -56,10 +56,10 @@ class WorkTables:
         self._written: dict[str, str] = {}
         self._numbers = count()
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` to a fresh folder and return the table read from it."""
         path = f"{self._root}/{name}-{next(self._numbers)}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         self._written[name] = path
         return self._spark.read.schema(df.schema).parquet(path)
 
