@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import Any
@@ -23,6 +24,8 @@ import regex
 
 SHORT_WORD = 96  # bytes; longer words merge through a heap
 NO_RANK = 1 << 30  # rank of a pair that no merge joins
+LONGEST_HELD = 200  # characters; longer texts are not remembered
+ENTRY_BYTES = 150  # memory of a remembered text besides its characters
 
 # Two white-space runs meet at a space: cutting the text there would split a run in two.
 _RUN_ACROSS_SPACE = re.compile(r"[^\S ] (?:[^\S ]|\Z)|  ")
@@ -65,21 +68,27 @@ def split_words(text: str) -> list[str]:
 class Memo(dict):
     """Values of a function by text, computed on first use.
 
-    At ``limit`` texts the memo starts anew but keeps the old values aside until
-    the next time, so texts still in use move over instead of being recomputed.
+    When the texts held take ``limit`` bytes, the memo starts anew but keeps the
+    old values aside until the next time, so texts still in use move over instead
+    of being recomputed.  Texts over :data:`LONGEST_HELD` characters, which
+    hardly recur, are computed each time.
     """
 
     def __init__(self, function: Callable[[str], Any], limit: int):
         super().__init__()
-        self._function, self._limit, self._old = function, limit, {}
+        self._function, self._limit, self._old, self._size = function, limit, {}, 0
 
     def __missing__(self, text: str) -> Any:
         value = self._old.get(text)
         if value is None:
             value = self._function(text)
-        if len(self) >= self._limit:
+        if len(text) > LONGEST_HELD:
+            return value
+        self._size += sys.getsizeof(text) + ENTRY_BYTES
+        if self._size > self._limit:
             self._old = dict(self)
             self.clear()
+            self._size = sys.getsizeof(text) + ENTRY_BYTES
         self[text] = value
         return value
 
@@ -93,7 +102,7 @@ class TextFold:
     """
 
     def __init__(self, word_value: Callable[[str], Any], combine: Callable[[Iterable], Any],
-                 limit: int = 300_000):
+                 limit: int = 64_000_000):
         self._words, self._combine = Memo(word_value, limit), combine
         self._first = Memo(self._by_words, limit // 10)
         self._spaced = Memo(lambda piece: self._by_words(" " + piece), limit)

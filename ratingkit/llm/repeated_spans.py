@@ -5,14 +5,14 @@ Each 200-byte window is represented by the 100-byte string in it with the lowest
 hash, its anchor.  Equal windows have equal anchors at the same place, so only
 windows whose anchor occurs again can repeat:
 
-1. Every text lists its anchors, each with the stretch of windows it represents.
-   Anchors are counted by hash.  If all occurrences stand in equal stretches,
-   the whole stretch repeats and is settled.
-2. For the others (the edges of shared passages) one copy of each distinct
-   stretch is cut out.  The suffixes at their anchors are sorted by a distributed
-   merge sort: tasks sort their suffixes, exchange them by range as front-coded
-   runs, and merge the runs in a loser tree that never re-compares known prefixes
-   (:mod:`ratingkit.llm.prefix_merge`).
+1. Every text lists its anchors, each with the stretch of windows it represents,
+   and anchors that occur once are dropped.
+2. One copy of each distinct stretch is cut out, with the number of its copies.
+   The suffixes at the anchors are sorted by a distributed merge sort: tasks sort
+   their suffixes, exchange them by range as front-coded runs, and merge the runs
+   in a loser tree that never re-compares known prefixes
+   (:mod:`ratingkit.llm.prefix_merge`).  Ranges end between anchors and hold about
+   equal numbers of suffixes.
 3. In sorted order, suffixes that share the right part of a window are
    neighbours; those that also share the left part hold the same window.
 4. The windows found are joined back to the texts and cut out.
@@ -48,7 +48,7 @@ BLOCK = 1 << 18  # windows handled at a time, bounding memory for very long text
 PLACE_BITS = np.uint64(19)  # enough for the places of a block
 HOT_STRETCHES = 20_000
 STRETCHES_PER_TASK = 40_000
-SPLITTERS_PER_TASK = 32
+ANCHORS_PER_TASK = 64  # sampled to set the ranges
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -263,15 +263,25 @@ def _count_windows(suffixes: DataFrame) -> DataFrame:
         "anchor", "stretch", "start", (F.col("start") + 1).alias("stop"))
 
 
-def _merge_sort(suffixes: DataFrame, count: int) -> DataFrame:
-    """Repeated windows found by the distributed merge sort of the suffixes."""
-    parts = max(1, -(-count // STRETCHES_PER_TASK))
-    head = F.substring("suffix", 1, ANCHOR)
-    sample = [] if parts < 2 else sorted(bytes(row[0]) for row in suffixes.orderBy(F.xxhash64("anchor"))
-                                         .select(head).limit(parts * SPLITTERS_PER_TASK).collect())
-    splitters = sample[SPLITTERS_PER_TASK::SPLITTERS_PER_TASK]
+def range_ends(anchors: list[tuple[bytes, int]], parts: int) -> list[bytes]:
+    """Where to cut sorted suffixes so that ranges hold about equal numbers, given some anchors and their numbers."""
+    anchors = sorted(anchors)
+    numbers = np.cumsum([number for _, number in anchors])
+    wanted = numbers[-1] * np.arange(1, parts) / parts if anchors else []
+    at = np.unique(np.searchsorted(numbers, wanted, side="right"))
+    return [anchors[i][0] for i in at.tolist() if 0 < i < len(anchors)]
+
+
+def _merge_sort(suffixes: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Repeated windows found by the distributed merge sort of the suffixes.
+
+    ``anchors`` has the first bytes (``head``) and number ``n`` of each anchor's suffixes.
+    """
+    parts = max(1, -(-(anchors.agg(F.sum("n")).first()[0] or 0) // STRETCHES_PER_TASK))
+    sample = anchors.orderBy(F.xxhash64("anchor")).limit(parts * ANCHORS_PER_TASK if parts > 1 else 0)
+    splitters = range_ends([(bytes(head), number) for head, number in sample.select("head", "n").collect()], parts)
     runs = map_batches(suffixes, lambda it: _sorted_runs(it, splitters), _RUN)
-    exchanged = runs.repartition(parts, "part").sortWithinPartitions("part", "run", "place")
+    exchanged = runs.repartitionById(parts, "part").sortWithinPartitions("part", "run", "place")
     return map_batches(exchanged, _merged, _FOUND)
 
 
@@ -309,26 +319,24 @@ def _without_repeats(rows: DataFrame, as_text: bool) -> DataFrame:
     anchors = work.write(map_batches(rows.select("row", "text"), lambda it: _gathered(_anchored(it)),
                                      "anchor long, stretch long, row long, first long, windows int, far int"), "anchors")
     # Written first: a join with a table can split a frequent anchor's rows between tasks.
-    counted = work.write(anchors.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("n > 1"), "counted")
-    repeated = work.write(anchors.join(counted.select("anchor", (F.col("low") != F.col("high")).alias("differ")),
-                                       "anchor"), "repeated")
+    counted = work.write(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "counted")
+    repeated = work.write(anchors.join(counted.select("anchor"), "anchor"), "repeated")
     work.drop("anchors")
-    classes = repeated.where("differ").groupBy("anchor", "stretch").agg(
+    classes = repeated.groupBy("anchor", "stretch").agg(
         F.min(F.struct("row", "first", "windows", "far")).alias("one"), F.count("*").alias("copies"))
     wanted = classes.groupBy("one.row").agg(F.collect_list(F.struct(
         "anchor", "stretch", "copies", "one.first", "one.windows", "one.far")).alias("wanted"))  # bounded by the text's length
     suffixes = work.write(map_batches(rows.select("row", "text").join(wanted, "row").select("text", "wanted"),
                                       lambda it: _gathered(_cut_out(it)), _SUFFIX), "suffixes")
-    hot = suffixes.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > HOT_STRETCHES).select("anchor")
-    edges = _merge_sort(suffixes.join(hot, "anchor", "left_anti"), suffixes.count()).union(
+    sizes = work.write(suffixes.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min(F.substring("suffix", 1, ANCHOR)).alias("head")), "sizes")
+    hot = sizes.where(F.col("n") > HOT_STRETCHES).select("anchor")
+    edges = _merge_sort(suffixes.join(hot, "anchor", "left_anti"), sizes.where(F.col("n") <= HOT_STRETCHES)).union(
         _count_windows(suffixes.join(hot, "anchor", "left_semi")).select("anchor", "stretch", "start", "stop"))
     edges = work.write(edges, "edges")
-    settled = repeated.where("NOT differ").select("row", F.col("first").alias("start"),
-                                                  (F.col("first") + F.col("windows")).alias("stop"))
-    resolved = repeated.where("differ").join(edges, ["anchor", "stretch"]).select(
+    found = repeated.join(edges, ["anchor", "stretch"]).select(
         "row", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))
-    spans = settled.union(resolved).groupBy("row").agg(F.collect_list(F.struct(
+    spans = found.groupBy("row").agg(F.collect_list(F.struct(
         "start", (F.col("stop") + WINDOW - 1).alias("stop"))).alias("spans"))  # bounded by the text's length
     given = rows.schema["given"].dataType.simpleString()
     return map_batches(rows.join(spans, "row", "left").select("given", "text", "spans"),

@@ -44,9 +44,10 @@ MIN_LITERALS = 2
 BLOCK_WINDOWS = 2_000_000
 FILTER_BITS = 22
 
+# Units of measure; single letters and "in" are left out, since they are ordinary words far more often.
 UNITS = frozenset((
-    "mm cm dm m km in ft yd mi mg g kg t oz lb ml cl dl l gal s sec min h hr hrs ms hz khz mhz ghz "
-    "w kw kwh mwh v a j kj cal kcal pa kpa bar n kn mph kmh km/h m/s b kb mb gb tb "
+    "mm cm dm km ft yd mi mg kg oz lb ml cl dl gal sec min hr hrs ms hz khz mhz ghz "
+    "kw kwh mwh kj cal kcal pa kpa bar kn mph kmh km/h m/s kb mb gb tb "
     "metre metres meter meters kilometre kilometres kilometer kilometers mile miles foot feet inch inches "
     "gram grams kilogram kilograms pound pounds litre litres liter liters second seconds minute minutes "
     "hour hours day days week weeks month months year years dollar dollars cent cents euro euros percent"
@@ -90,7 +91,7 @@ def _windows(tokens: np.ndarray) -> np.ndarray:
 
 def _found(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """``(doc_id, form, place, window, slots, n_windows)`` of the windows in ``wanted``, or of all."""
-    codes, caseless = Memo(template_token, 400_000), Memo(caseless_token, 400_000)
+    codes, caseless = Memo(template_token, 80_000_000), Memo(caseless_token, 80_000_000)
     if wanted is not None:
         mask = np.uint64((1 << FILTER_BITS) - 1)
         possible = np.zeros(1 << FILTER_BITS, bool)

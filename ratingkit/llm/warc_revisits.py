@@ -6,16 +6,20 @@ canonical URL, provided the validators (entity tag, or else modification date)
 do not contradict each other.  The resolved record carries that response's
 headers, updated with the headers a 304 answer may change.
 
-The join is an as-of join in two steps, so that one URL with a large part of
-all records is never sorted in one task: within a day the latest response is
-found by a window over ``(url, day)``; across days only each day's last response
-is carried on.  Bodies are attached at the end, by record id.
+The as-of join works in steps, so that one URL with a large part of all records
+is never sorted in one task: the latest response within the same minute is
+found by a window over ``(url, minute)``; from earlier minutes of the day, and
+from earlier days, only each period's last response is carried on.  Bodies are
+attached at the end, by record id.
 
 Defined results: a revisit with a NULL URL or time, without an earlier response,
 or with contradicting validators is returned unresolved (``response_id`` NULL)
 with its own headers; a response at the same instant is not earlier; of several
 responses at one instant the highest id counts; repeated revisits are each
-resolved; an empty table gives an empty table.
+resolved; a response stored several times under one id counts once (if its
+copies differ, the one with the greatest body and headers); long bodies pass
+through unchanged; further columns of the records are ignored; an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -52,6 +56,13 @@ def _without(headers: Column, names: Column) -> Column:
     return F.map_filter(headers, lambda key, _: ~F.array_contains(names, F.lower(key)))
 
 
+def _carried(dated: DataFrame, response: Column, within: list[str], period: str) -> DataFrame:
+    """For each period, the last response of the earlier periods of the same group."""
+    periods = dated.groupBy(*within, period).agg(F.max(response).alias("last"))
+    before = Window.partitionBy(*within).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    return periods.select(*within, period, F.last("last", ignorenulls=True).over(before).alias(f"before_{period}"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Revisits with the response they stand for.
 
@@ -62,23 +73,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     narrow = records.select(
         F.col("record_id").cast("long").alias("record_id"), "type", canonical_url("url").alias("site"), "captured",
         F.regexp_replace(_header("etag"), "^W/", "").alias("tag"), _header("last-modified").alias("modified"),
-    ).withColumn("day", F.to_date("captured"))
+    ).withColumns({"day": F.to_date("captured"), "minute": F.date_trunc("minute", "captured")})
     dated = narrow.where("site IS NOT NULL AND captured IS NOT NULL")
     response = F.when(F.col("type") == "response",
                       F.struct("captured", F.col("record_id").alias("id"), "tag", "modified"))
-    # Each day's last response, carried to the later days of its URL.
-    days = dated.groupBy("site", "day").agg(F.max(response).alias("last"))
-    before = Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("site", "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
     # A range frame that ends before the current instant leaves out responses of the same instant.
     instant = F.unix_micros("captured")
-    earlier = Window.partitionBy("site", "day").orderBy(instant).rangeBetween(Window.unboundedPreceding, -1)
-    same_day = dated.select("*", F.max(response).over(earlier).alias("same_day")).where("type = 'revisit'")
-    matched = same_day.join(carried, ["site", "day"], "left").withColumn("found", F.coalesce("same_day", "carried"))
+    earlier = Window.partitionBy("site", "minute").orderBy(instant).rangeBetween(Window.unboundedPreceding, -1)
+    latest = dated.select("*", F.max(response).over(earlier).alias("same_minute")).where("type = 'revisit'")
+    matched = (latest.join(_carried(dated, response, ["site", "day"], "minute"), ["site", "day", "minute"], "left")
+               .join(_carried(dated, response, ["site"], "day"), ["site", "day"], "left")
+               .withColumn("found", F.coalesce("same_minute", "before_minute", "before_day")))
     agrees = F.coalesce(F.col("tag") == F.col("found.tag"), F.col("modified") == F.col("found.modified"), F.lit(True))
-    chosen = matched.where(agrees & F.col("found").isNotNull()).select("record_id", F.col("found.id").alias("response_id"))
-    stored = records.where("type = 'response'").select(
-        F.col("record_id").cast("long").alias("response_id"), F.col("headers").alias("stored"), "payload")
+    chosen = (matched.where(agrees & F.col("found").isNotNull())
+              .groupBy("record_id", "captured").agg(F.max("found.id").alias("response_id")))
+    copies = records.where("type = 'response'").groupBy(F.col("record_id").cast("long").alias("response_id")).agg(
+        F.max(F.struct("payload", F.array_sort(F.map_entries("headers")).alias("headers"))).alias("one"))
+    stored = copies.select("response_id", F.map_from_entries("one.headers").alias("stored"), "one.payload")
     own = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     updates = F.map_filter(own, lambda key, _: F.lower(key).isin(*UPDATED_HEADERS))
     replaced = F.transform(F.map_keys(updates), F.lower)
@@ -86,6 +97,5 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.map_concat(_without(F.coalesce("stored", F.create_map().cast("map<string,string>")), replaced), updates))
     revisits = records.where("type = 'revisit'").select(
         F.col("record_id").cast("long").alias("record_id"), "url", "captured", "headers")
-    return (revisits.join(chosen.dropDuplicates(["record_id"]), "record_id", "left")
-            .join(stored, "response_id", "left")
+    return (revisits.join(chosen, ["record_id", "captured"], "left").join(stored, "response_id", "left")
             .select("record_id", "url", "captured", "response_id", merged.alias("headers"), "payload"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from ratingkit.llm import template_leaks, warc_revisits
 
@@ -45,6 +46,16 @@ def test_shared_values_and_single_contradictions(make_docs, spark):
     assert sorted(places) == [0, 5]
 
 
+def test_ordinary_short_words_stay_literal():
+    literal = [template_leaks.template_token(word) for word in ("a", "in", "s", "m", "the")]
+    assert all(code & 1 for code in literal) and len(set(literal)) == 5
+    assert template_leaks.template_token("km") == template_leaks.template_token("hours") == template_leaks.UNIT
+
+
+def test_very_long_texts_and_clashing_columns(make_docs, spark, prose):
+    assert leaks(make_docs, spark, [prose(1, 200_000) + " " + QUESTION, "word " * 300_000]) == {(1, 100)}
+
+
 def test_repeated_items_and_small_blocks(make_docs, spark, monkeypatch):
     monkeypatch.setattr(template_leaks, "BLOCK_WINDOWS", 3)
     assert leaks(make_docs, spark, [QUESTION], (QUESTION, None, "", QUESTION)) == {(1, 100), (1, 103)}
@@ -87,3 +98,27 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[3].headers == {"ETag": "v1", "Date": "d3", "Content-Type": "text/html"}
     assert (found[3].payload, found[4].payload, found[6].payload) == ("one", "two", None)
     assert warc_revisits.resolve_revisits(spark.createDataFrame([], RECORDS)).count() == 0
+
+
+def test_revisits_equal_a_search_through_all_records(spark):
+    """Made-up captures of three URLs, most of one, at a few instants so that ties are common."""
+    picker = random.Random(6)
+    start = datetime(2024, 2, 28, 23, 58)
+    rows = []
+    for i in range(500):
+        kind = picker.choice(("response", "revisit"))
+        when = start + timedelta(seconds=picker.choice((0, 1, 30, 61, 119, 3600, 90_000)) * picker.randrange(4))
+        tag = {"ETag": picker.choice("abc")} if picker.random() < 0.3 else {}
+        rows.append((i, kind, f"http://x.org/{picker.choice('aaaaab')}", when, tag, "long body " * 1000 + str(i)))
+    given = spark.createDataFrame([(*row, "own", "own") for row in rows + rows[::7]],  # some are stored twice
+                                  RECORDS + ", site string, found string")
+    found = warc_revisits.resolve_revisits(given).collect()
+    assert len(found) == sum(row[1] == "revisit" for row in rows + rows[::7])
+    by_id = {row[0]: row for row in rows}
+    for row in found:
+        earlier = [r for r in rows if r[1] == "response" and r[2] == row.url and r[3] < row.captured]
+        last = max(earlier, key=lambda r: (r[3], r[0]), default=None)
+        own = by_id[row.record_id][4].get("ETag")
+        agrees = last and (own is None or "ETag" not in last[4] or own == last[4]["ETag"])
+        assert row.response_id == (last[0] if agrees else None)
+        assert row.payload == (last[5] if agrees else None)

@@ -9,6 +9,7 @@ import pytest
 
 from ratingkit.llm import repeated_spans
 from ratingkit.llm.prefix_merge import common_prefix, front_code, merge_runs
+from ratingkit.llm.tables import map_batches
 
 
 def plain_removal(texts):
@@ -33,6 +34,35 @@ def test_merge_keeps_order_and_shared_prefixes():
         assert all(merged[i][1] == common_prefix(strings[i - 1], strings[i]) for i in range(1, len(merged)))
 
 
+def test_ranges_hold_about_equal_numbers():
+    picker = random.Random(4)
+    anchors = [(bytes([a, b]), picker.choice((1, 2, 300, 600))) for a in range(40) for b in range(3)]
+    ends = repeated_spans.range_ends(anchors, 12)
+    sizes = Counter()
+    for head, number in anchors:
+        sizes[sum(end <= head for end in ends)] += number
+    assert len(sizes) == 12 and max(sizes.values()) < 2 * sum(sizes.values()) / 12
+    assert repeated_spans.range_ends([], 5) == [] and repeated_spans.range_ends([(b"a", 9)], 5) == []
+
+
+def test_near_copies_are_dealt_to_all_ranges(spark, make_docs, prose, monkeypatch):
+    """Copies that differ in one word each: few anchors, each with many distinct surroundings."""
+    words = prose(8, 260).split()
+    texts = [" ".join(words[:n % 250] + [f"word{n}"] + words[n % 250 + 1:]) for n in range(600)]
+    sizes = []
+    merged = repeated_spans._merged
+
+    def noted(runs, function, schema):
+        if function is merged:
+            sizes.extend(row["count"] for row in runs.groupBy("part").count().collect())
+        return map_batches(runs, function, schema)
+
+    monkeypatch.setattr(repeated_spans, "map_batches", noted)
+    monkeypatch.setattr(repeated_spans, "STRETCHES_PER_TASK", 200)
+    kept = repeated_spans.remove_repeated_spans(make_docs(texts)).collect()
+    assert len(kept) == 600 and len(sizes) > 2 and max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.parametrize("hot, per_task, block", [(20_000, 40_000, 1 << 18), (2, 40_000, 1 << 18), (20_000, 5, 300)])
 def test_documents_match_brute_force(make_docs, prose, monkeypatch, hot, per_task, block):
     monkeypatch.setattr(repeated_spans, "HOT_STRETCHES", hot)

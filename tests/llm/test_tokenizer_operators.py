@@ -71,3 +71,17 @@ def test_long_and_short_words_merge_alike(tokenizer_file):
     for _ in range(200):
         word = "".join(picker.choice("abcdeingth") for _ in range(picker.randint(1, 90))).encode()
         assert pairs.merge(word) == pairs._merge_long(word)
+
+
+def test_remembered_pieces_stay_below_their_limit():
+    import sys
+
+    from ratingkit.llm.byte_pairs import ENTRY_BYTES, LONGEST_HELD, Memo
+
+    memo = Memo(len, 50_000)
+    for n in range(5_000):
+        text = chr(0x4E00 + n) * (1 + n % 400)  # texts without spaces, some too long to keep
+        assert memo[text] == memo[text] == len(text)
+        held = [*memo, *memo._old]
+        assert max(map(len, held), default=0) <= LONGEST_HELD
+    assert sum(sys.getsizeof(text) + ENTRY_BYTES for text in held) <= 2 * 50_000
