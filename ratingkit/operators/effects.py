@@ -43,17 +43,19 @@ class EffectKey:
 
     ``small`` marks keys with a bounded number of values (release years, genre
     strings), whose effects can be fitted together from one pass (see
-    :func:`fit_bias_model`).
+    :func:`fit_bias_model`).  ``many`` marks the key with the most values: its
+    table is the least likely to be broadcast and is joined first.
     """
 
     name: str
     column: str
     value_name: str
     small: bool = False
+    many: bool = False
 
 
 MOVIE = EffectKey("movie", "movieId", "b_i")
-USER = EffectKey("user", "userId", "b_u")
+USER = EffectKey("user", "userId", "b_u", many=True)
 YEAR = EffectKey("year", "year", "b_y", small=True)
 GENRES = EffectKey("genres", "genres", "b_g", small=True)
 
@@ -144,9 +146,12 @@ def _mu_col(mu: float | None) -> Column:
 
 def attach_effect_arrays(rows: DataFrame, keys: Sequence[EffectKey],
                          tables: Sequence[DataFrame], prefix: str = "_eff") -> DataFrame:
-    """Left-join each effect table on its key (NULL matches NULL), adding array columns."""
+    """Left-join each effect table on its key (NULL matches NULL), adding array columns.
+
+    The table that may need a shuffle comes first, while the rows are still narrow.
+    """
     out = rows
-    for j, (spec, table) in enumerate(zip(keys, tables)):
+    for j, (spec, table) in sorted(enumerate(zip(keys, tables)), key=lambda step: not step[1][0].many):
         right = table.select(F.col(spec.column).alias("_k"), F.col("effect").alias(f"{prefix}{j}"))
         out = out.join(right, out[spec.column].eqNullSafe(right["_k"]), "left").drop("_k")
     return out
@@ -312,37 +317,32 @@ def score_grid(model: BiasModel, validation: DataFrame,
     prediction or label is NULL.
     """
     sizes = tuple(range(len(model.keys) + 1)) if n_effects is None else tuple(n_effects)
-    positions = (range(len(model.lambdas)) if lambdas is None
-                 else [model.lambda_index(x) for x in lambdas])
-    positions = list(positions)
-    k_max = max(sizes)
-    label = model.label
+    grid = model.lambdas if lambdas is None else tuple(lambdas)
+    return score_cells(model, validation, [(size, lam) for size in sizes for lam in grid], by)
+
+
+def score_cells(model: BiasModel, validation: DataFrame, cells: Sequence[tuple[int, float]],
+                by: str | None = None) -> DataFrame:
+    """As :func:`score_grid` for chosen ``(number of effects, lambda)`` cells."""
+    placed = [(size, lam, model.lambda_index(lam) if size else 0) for size, lam in cells]
+    most = max(size for size, _ in cells)
     segment = [by] if by else []
-    joined = attach_effect_arrays(validation.select(*segment, label, *dict.fromkeys(
-        s.column for s in model.keys[:k_max])), model.keys[:k_max], model.tables[:k_max])
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    cells = []
-    for k in sizes:
-        for pos in positions:
-            if k == 0 and pos != positions[0]:
-                continue
-            err = F.col(label) - _prediction_at(model.mu, k, pos)
-            sq = err * err
-            aggs.append(F.sum(sq).alias(f"_s_{k}_{pos}"))
-            aggs.append(F.count(sq).alias(f"_c_{k}_{pos}"))
-            cells.append((k, pos))
-    stats = joined.groupBy(*segment).agg(*aggs)
-    structs = []
-    for k, pos in cells:
-        lam_values = [model.lambdas[pos]] if k != 0 else [model.lambdas[p] for p in positions]
-        rmse = F.when((F.col(f"_c_{k}_{pos}") == F.col("_n")) & (F.col("_n") > 0),
-                      F.sqrt(F.col(f"_s_{k}_{pos}") / F.col("_n")))
-        for lam in lam_values:
-            structs.append(F.struct(F.lit(k).cast("int").alias("n_effects"),
-                                    F.lit(lam).cast("double").alias("lambda"),
-                                    rmse.alias("rmse"),
-                                    F.col("_n").cast("bigint").alias("n")))
-    return stats.select(*segment, F.inline(F.array(*structs)))
+    joined = attach_effect_arrays(validation.select(*segment, model.label, *dict.fromkeys(
+        s.column for s in model.keys[:most])), model.keys[:most], model.tables[:most])
+    error = {(size, pos): F.col(model.label) - _prediction_at(model.mu, size, pos) for size, _, pos in placed}
+    # An effect is missing at every lambda or at none, so one count per size finds missing predictions.
+    first = {size: (size, pos) for size, pos in reversed(error)}
+    stats = joined.groupBy(*segment).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count(error[cell]).alias(f"_c_{size}") for size, cell in first.items()],
+        *[F.sum(e * e).alias(f"_s_{size}_{pos}") for (size, pos), e in error.items()])
+    scored = []
+    for size, lam, pos in placed:
+        rmse = F.when((F.col(f"_c_{size}") == F.col("_n")) & (F.col("_n") > 0),
+                      F.sqrt(F.col(f"_s_{size}_{pos}") / F.col("_n")))
+        scored.append(F.struct(F.lit(size).alias("n_effects"), F.lit(float(lam)).alias("lambda"),
+                               rmse.alias("rmse"), F.col("_n").alias("n")))
+    return stats.select(*segment, F.inline(F.array(*scored)))
 
 
 def best_lambda(curve: DataFrame, lambda_col: str = "lambda", rmse_col: str = "rmse") -> DataFrame:

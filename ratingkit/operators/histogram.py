@@ -6,7 +6,7 @@ first bin (that of the series minimum ``m``) is also closed on the left:
 instead of a width, ``w = (M - m) / (B - 1)``, or 0.1 when ``M = m``.  Empty
 bins between the first and the last are kept with ``n = 0``.
 
-The rows are first counted per series and distinct value.  The range of each
+The rows are counted once per series and distinct value.  The range of each
 series and the bins both follow from those counts.  A NULL series label is a
 series of its own.
 """
@@ -40,8 +40,7 @@ def binned_histogram(values: DataFrame, value: str, series: str | None = None,
     bin_count = F.max(bins) if isinstance(bins, str) else F.lit(bins)
     counted = (values.filter(x.isNotNull() & ~F.isnan(x)).groupBy(label.alias("_label"), x.alias("_x"))
                .agg(count.alias("_n"), bin_count.alias("_B")))
-    if width is None:
-        counted = materialize(counted, "histogram-values")  # often costly per-key values, needed twice
+    counted = materialize(counted, "histogram-values")  # a small table, read for the ranges and for the bins
     low, high = F.col("_lo"), F.col("_hi")
     fitted = F.when(high > low, (high - low) / (F.col("_B") - 1)).otherwise(F.lit(0.1))
     stats = (counted.groupBy("_label").agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.max("_B").alias("_B"))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.functions.columns import strip_outer_whitespace
+
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame, key: str = "movieId",
                    attributes: Sequence[str] = ("title", "genres")) -> DataFrame:
@@ -92,3 +94,16 @@ def warm_split(train: DataFrame, held_out: DataFrame,
         split_col, F.when(F.col("_warm"), F.lit("validation")).otherwise(F.lit("train"))
     ).drop("_warm")
     return train.withColumn(split_col, F.lit("train")).unionByName(held)
+
+
+def film_ids(movies: DataFrame) -> DataFrame:
+    """``(movieId, film)``: the smallest id that lists the same title, for every catalogue row.
+
+    Titles are compared without outer white space and otherwise exactly; an
+    empty or missing title is a film of its own.
+    """
+    title = F.nullif(strip_outer_whitespace("title"), F.lit(""))
+    firsts = movies.groupBy(title.alias("_title")).agg(F.min("movieId").alias("_first"))
+    return movies.select("movieId", title.alias("_of")).join(
+        firsts, F.col("_of") == F.col("_title"), "left").select(
+        "movieId", F.coalesce("_first", "movieId").alias("film"))

@@ -23,11 +23,8 @@ def centred_ratings(ratings: DataFrame) -> DataFrame:
         "userId", "movieId", (F.col("r") - F.col("mean")).alias("d"), "n_items")
 
 
-def nearest_items(centred: DataFrame, k: int = 10, lam: float = 5.0) -> DataFrame:
-    """``(movieId, rank, neighbourId, n, similarity)``: the ``k`` most similar items of each item.
-
-    Similarities are compared at nine decimals; the smaller id wins a tie.
-    """
+def item_similarities(centred: DataFrame, lam: float = 5.0) -> DataFrame:
+    """``(a, b, n, similarity)`` for every two items ``a < b`` with common users."""
     chunks = F.ceil(F.col("n_items") / CHUNK_ITEMS).cast("int")
     left = centred.select("userId", F.pmod(F.xxhash64("movieId"), chunks).cast("int").alias("chunk"),
                           F.col("movieId").alias("a"), F.col("d").alias("da"))
@@ -37,10 +34,35 @@ def nearest_items(centred: DataFrame, k: int = 10, lam: float = 5.0) -> DataFram
         F.count(F.lit(1)).alias("n"), F.sum(F.col("da") * F.col("db")).alias("s"),
         F.sum(F.col("da") * F.col("da")).alias("aa"), F.sum(F.col("db") * F.col("db")).alias("bb"))
     similarity = F.col("s") / (F.sqrt(F.col("aa") * F.col("bb")) + F.lit(lam))
-    pairs = sums.select("a", "b", "n", F.when(F.abs(similarity) < 1e-9, 0.0).otherwise(similarity).alias("similarity"))
-    both = pairs.select(F.inline(F.array(
+    return sums.select("a", "b", "n", F.when(F.abs(similarity) < 1e-9, 0.0).otherwise(similarity).alias("similarity"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("movieId"), F.col("b").alias("neighbourId"), "n", "similarity"),
         F.struct(F.col("b").alias("movieId"), F.col("a").alias("neighbourId"), "n", "similarity"))))
+
+
+def nearest_items(centred: DataFrame, k: int = 10, lam: float = 5.0) -> DataFrame:
+    """``(movieId, rank, neighbourId, n, similarity)``: the ``k`` most similar items of each item.
+
+    Similarities are compared at nine decimals; the smaller id wins a tie.
+    """
     order = Window.partitionBy("movieId").orderBy(F.round("similarity", 9).desc(), "neighbourId")
-    return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "movieId", "rank", "neighbourId", "n", "similarity")
+    return _both_ways(item_similarities(centred, lam)).withColumn("rank", F.row_number().over(order)).filter(
+        F.col("rank") <= k).select("movieId", "rank", "neighbourId", "n", "similarity")
+
+
+def neighbour_residuals(wanted: DataFrame, left: DataFrame, lam: float = 5.0) -> DataFrame:
+    """``(userId, movieId, near)``: what a user's residuals for similar items say about each wanted pair.
+
+    ``left`` has one residual ``d`` per user and item, with the user's ``n_items``.
+    ``near`` is the mean residual over the user's items of positive similarity,
+    weighted by similarity and shrunk by ``lam``; pairs without such an item are
+    left out.  The wanted pair itself never counts.
+    """
+    similar = _both_ways(item_similarities(left, lam).filter("similarity > 0"))
+    rated = left.select("userId", F.col("movieId").alias("neighbourId"), "d")
+    return (wanted.select("userId", "movieId").distinct().join(rated, "userId")
+            .join(similar, ["movieId", "neighbourId"]).groupBy("userId", "movieId")
+            .agg((F.sum(F.col("similarity") * F.col("d")) / (F.sum("similarity") + lam)).alias("near")))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingkit.session import materialize
+
 
 def rank_candidates(candidates: DataFrame, score: str = "score", key: str = "movieId",
                     buckets: int = 64) -> DataFrame:
@@ -64,9 +66,11 @@ def top_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int =
     per_user = Window.partitionBy(user).orderBy("cand_rank")
     gaps = (rated_ranks.withColumn("_gap", F.col("cand_rank") - F.row_number().over(per_user))
             .filter(F.col("_gap") < k))
-    counts = gaps.groupBy(user).agg(*[
+    counts = materialize(gaps.groupBy(user).agg(*[
         F.sum(F.when(F.col("_gap") < p, 1).otherwise(0)).alias(f"_c{p}") for p in range(1, k + 1)
-    ])
+    ]), "rated-ranks")
+    # All lists end within the first ranks; only these are looked up, few enough to be broadcast.
+    last = k + (counts.agg(F.max(f"_c{k}")).first()[0] or 0)
     slots = users.join(counts, user, "left").select(
         *users.columns,
         F.inline(F.array(*[
@@ -75,4 +79,4 @@ def top_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int =
             for p in range(1, k + 1)
         ])))
     # Slots past the last candidate find no rank and drop out of the inner join.
-    return slots.join(ranked, "cand_rank").drop("cand_rank")
+    return slots.join(ranked.filter(F.col("cand_rank") <= last), "cand_rank").drop("cand_rank")

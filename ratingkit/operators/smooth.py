@@ -8,53 +8,39 @@ rule) from the weighted moment sums.  It is NULL where fewer than three points
 carry weight or the system is singular.
 
 The smoother runs on aggregated points (one per distinct ``x``, such as one per
-release year), not on raw rows.  Finding the ``q``-th nearest point and the
-weights needs every point's distance to each evaluation point, so each of the
-80 evaluation points is paired with the points of its own series: at most
-``80 x points`` pairs.  For release years (four digits) that is bounded by
-``80 x 10,000`` whatever the number of ratings; with a single series Spark
-broadcasts the small points table.  Many series are smoothed in one job by
-passing a ``series`` column.
+release year), not on raw rows.  The points of a series travel as one array, at
+most 10,000 long for release years whatever the number of ratings.  Each of the
+80 evaluation points finds its ``q``-th nearest distance by position in a sorted
+array, so no join is needed.  Many series are smoothed in one job by passing a
+``series`` column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluation_grid(points: DataFrame, x: str = "x", series: str | None = None,
-                    n_points: int = 80) -> DataFrame:
-    """``n_points`` evenly spaced values from the smallest to the largest ``x``, both included."""
-    keys = [series] if series else []
-    span = points.groupBy(*keys).agg(F.min(x).cast("double").alias("_lo"),
-                                     F.max(x).cast("double").alias("_hi"))
-    step = (F.col("_hi") - F.col("_lo")) / F.lit(n_points - 1)
-    idx = F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))).alias("_i")
-    grid = span.select(*keys, "_lo", "_hi", idx)
-    at = F.when(F.col("_i") == n_points - 1, F.col("_hi")).otherwise(F.col("_lo") + F.col("_i") * step)
-    return grid.select(*keys, at.alias("x0"))
-
-
 def loess(points: DataFrame, x: str = "x", y: str = "y", series: str | None = None,
           span: float = 0.75, n_points: int = 80) -> DataFrame:
-    """Degree-2 LOESS of ``y`` on ``x``; returns ``[series,] x, fit`` at the grid points."""
-    # Without a series label every point belongs to one series keyed by a constant.
-    frame = points if series else points.withColumn("_series", F.lit(0))
-    key = series or "_series"
-    keys = [key]
-    pts = frame.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        key, F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py"))
-    sizes = pts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    grid = evaluation_grid(pts.withColumnRenamed("_px", "_gx"), "_gx", key, n_points)
-    pairs = grid.join(sizes, keys).join(pts, keys)
-    pairs = pairs.withColumn("_d", F.abs(F.col("_px") - F.col("x0")))
+    """Degree-2 LOESS of ``y`` on ``x``; returns ``[series,] x, fit``.
+
+    The curve is evaluated at ``n_points`` evenly spaced values from the smallest
+    to the largest ``x``, both included.
+    """
+    keys = [series] if series else []
+    usable = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    packed = usable.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py")))).alias("_points"))
+    low, high = F.get("_points", F.lit(0))["_px"], F.get("_points", F.size("_points") - 1)["_px"]
+    last = n_points - 1
+    at = F.when(F.col("_i") == last, high).otherwise(low + F.col("_i") * ((high - low) / F.lit(last)))
+    grid = packed.filter(F.size("_points") > 0).select(
+        *keys, "_points", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("_i")).withColumn("x0", at)
+    distances = F.array_sort(F.transform("_points", lambda p: F.abs(p["_px"] - F.col("x0"))))
+    nearest = F.floor(F.size("_points") * F.lit(span)).cast("int") - 1
+    pairs = grid.select(*keys, "x0", F.get(distances, nearest).alias("_h"), F.inline("_points"))
     by_x = [*keys, "x0"]
-    nearest = Window.partitionBy(*by_x).orderBy("_d")
-    whole = Window.partitionBy(*by_x)
-    q = F.floor(F.col("_n") * F.lit(span))
-    pairs = pairs.withColumn("_rk", F.row_number().over(nearest))
-    pairs = pairs.withColumn("_h", F.max(F.when(F.col("_rk") == q, F.col("_d"))).over(whole))
     u = F.try_divide(F.col("_px") - F.col("x0"), F.col("_h"))
     tri = F.pow(1 - F.pow(F.abs(u), 3), 3)
     wt = F.when(F.abs(u) < 1, tri).otherwise(F.lit(0.0))
@@ -72,5 +58,4 @@ def loess(points: DataFrame, x: str = "x", y: str = "y", series: str | None = No
     det0 = (t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2])
             + s[2] * (t[1] * s[3] - s[2] * t[2]))
     fit = F.when((F.col("_nw") >= 3) & (det != 0), det0 / det)
-    out_keys = [series] if series else []
-    return sums.select(*out_keys, F.col("x0").alias("x"), fit.alias("fit"))
+    return sums.select(*keys, F.col("x0").alias("x"), fit.alias("fit"))

@@ -31,6 +31,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingkit.operators.quantiles import values_at
 from ratingkit.session import materialize
 
 # Most hash bits used for buckets, and the rows a bucket should hold at most.
@@ -48,20 +49,18 @@ def default_hash_parts(label: str = "rating") -> list[Column]:
 
 def label_summary(df: DataFrame, label: str,
                   probabilities: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
-                  exact: bool = True) -> tuple[list[float], int]:
-    """Distinct quantiles of ``label`` (ascending) and the row count.
-
-    Spark's exact ``percentile`` (linear interpolation) keeps one counter per
-    distinct value, so it is cheap for a label with few distinct values such as
-    a star rating.  For a continuous label pass ``exact=False``: the cut points
-    then come from a bounded sketch (``percentile_approx``, rank error at most
-    n / 10000) and are values that occur in the data.
+                  few_values: bool = True) -> tuple[list[float], int]:
+    """Distinct quantiles of ``label`` (ascending, linear interpolation) and the row count.
+
+    Spark's ``percentile`` keeps one counter per distinct value, so it is cheap
+    for a label such as a star rating.  For a continuous label pass
+    ``few_values=False``: the same quantiles are then found in the sorted values
+    (:mod:`ratingkit.operators.quantiles`).
     """
-    if exact:
-        probs = ", ".join(repr(float(p)) for p in probabilities)
-        quantiles = F.expr(f"percentile({label}, array({probs}))")
-    else:
-        quantiles = F.percentile_approx(F.col(label), [float(p) for p in probabilities], 10_000)
+    if not few_values:
+        return sorted(set(values_at(df, label, probabilities))), df.count()
+    probs = ", ".join(repr(float(p)) for p in probabilities)
+    quantiles = F.expr(f"percentile({label}, array({probs}))")
     row = df.agg(quantiles.alias("q"), F.count(F.lit(1)).alias("n")).first()
     values = row["q"] or []
     return sorted(set(float(v) for v in values if v is not None)), int(row["n"])
@@ -102,19 +101,19 @@ def _literal_lookup(key: Column, mapping: dict, default=None) -> Column:
 def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0.1,
                        seed: int = 1, hash_parts: Sequence[Column] | None = None,
                        flag: str = "held_out", materialize_keys: bool = False,
-                       exact_cuts: bool = True) -> DataFrame:
+                       few_values: bool = True) -> DataFrame:
     """Add boolean ``flag``: exactly ``ceil(fraction * n)`` rows per stratum are true.
 
     With ``materialize_keys`` the rows are written once with their stratum and
     hash, so the hash is computed in one pass and every later use of the result
-    reads that table instead of hashing again.  ``exact_cuts=False`` takes the
-    strata from approximate quartiles, for labels with many distinct values.
+    reads that table instead of hashing again.  ``few_values=False`` suits labels
+    with many distinct values; the result is the same.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
     columns = df.columns
     parts = list(hash_parts) if hash_parts is not None else default_hash_parts(label)
-    cuts, n_rows = label_summary(df, label, exact=exact_cuts)
+    cuts, n_rows = label_summary(df, label, few_values=few_values)
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts]))
     keyed = df.select("*", stratum_of(label, cuts).alias("_stratum"), digest.alias("_h"))
     if materialize_keys:

@@ -27,10 +27,12 @@ from ratingkit.operators.effects import (
     fit_bias_model,
     global_mean,
     predict,
+    score_cells,
     score_grid,
     with_effect_values,
 )
 from ratingkit.operators.joins import enrich_ratings
+from ratingkit.operators.joint_effects import fit_joint_effects
 from ratingkit.operators.profile import split_names
 from ratingkit.operators.recommend import rank_candidates, top_unrated
 from ratingkit.plans.common import ModelRows, snapshot_model_rows
@@ -177,6 +179,19 @@ def final_model_effects(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select("effect", "key", "n", "value")
 
 
+def joint_effects_model(spark: SparkSession, data_dir: str, lam: float = 5.0,
+                        out_dir: str | None = None) -> DataFrame:
+    """Fit the four effects together by regularized least squares and write the model.
+
+    The written table has the form of :func:`final_model_effects`, so
+    :func:`score_with_saved_model` scores new rows with it.
+    """
+    fit = fit_joint_effects(snapshot_model_rows(spark, data_dir).train, lam)
+    path = os.path.join(out_dir or new_work_dir(spark, "joint-model"), "model")
+    fit.effects.write.mode("overwrite").partitionBy("effect").parquet(path)
+    return spark.read.parquet(path).select("effect", "key", "n", "value")
+
+
 def score_with_saved_model(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
     """Predict ``rows`` with a model written by :func:`final_model_effects`.
 
@@ -216,12 +231,13 @@ def score_rating_deliveries(spark: SparkSession, data_dir: str, model_path: str
 def comparison_from_model(model, validation: DataFrame) -> DataFrame:
     """Six labelled RMSEs: the nested models at lambda 0, then the tuned four-effect model.
 
-    One scoring pass yields every (model size, lambda) cell; the cells are a
-    small grid, so they are gathered once and the six rows built from them.
+    One scoring pass yields the smaller models at lambda 0 and the full one at
+    every lambda; these few cells are gathered and the six rows built from them.
     """
-    cells = score_grid(model, validation, n_effects=range(len(model.keys) + 1)).collect()
     first = model.lambdas[0]
     full = len(model.keys)
+    wanted = [*[(size, first) for size in range(full)], *[(full, lam) for lam in model.lambdas]]
+    cells = score_cells(model, validation, wanted).collect()
     nested = {r["n_effects"]: r["rmse"] for r in cells if r["lambda"] == first}
     rows = [(k + 1, MODEL_LABELS[k], nested.get(k)) for k in range(full + 1)]
     tuned = [r for r in cells if r["n_effects"] == full and r["rmse"] is not None

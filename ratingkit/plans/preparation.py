@@ -21,7 +21,6 @@ from ratingkit.sources import ingest
 from ratingkit.sources.tables import load_table
 
 
-
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (load_table(spark, data_dir, "train_snapshot"),
             load_table(spark, data_dir, "holdout_snapshot"))
@@ -33,6 +32,28 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
                                 load_table(spark, data_dir, "movies"))
 
 
+def unify_double_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings with one id per film where the catalogue lists a film under several ids.
+
+    Writes the catalogue with one unchanged row per film, and the ratings with
+    the id they were given as ``listedId``.  No rating is lost or merged, and a
+    second run on both tables changes nothing.
+    """
+    movies = load_table(spark, data_dir, "movies")
+    films = joins.film_ids(movies)
+    target = out_dir or new_work_dir(spark, "unified")
+    catalogue, ratings = ingest.output_paths(target, "movies.parquet", "ratings.parquet")
+    movies.join(films.filter("film = movieId").select("movieId"), "movieId", "left_semi") \
+        .write.mode("overwrite").parquet(catalogue)
+    # Only the few ids that change are looked up.
+    moved = films.filter("film <> movieId").withColumnRenamed("movieId", "listedId")
+    given = load_table(spark, data_dir, "ratings").withColumnRenamed("movieId", "listedId")
+    given.join(moved, "listedId", "left").select(
+        "userId", F.coalesce("film", "listedId").alias("movieId"), "rating", "timestamp", "listedId") \
+        .write.mode("overwrite").parquet(ratings)
+    return spark.read.parquet(ratings)
+
+
 def semi_join_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings whose movie and whose user both occur in the training table."""
     train, held = _snapshots(spark, data_dir)

@@ -114,17 +114,21 @@ def rating_histogram(spark: SparkSession, data_dir: str, width: float = 0.5) ->
 
 def genre_histograms(spark: SparkSession, data_dir: str, genres=PANEL_GENRES,
                      width: float = 0.5) -> DataFrame:
-    """Rating histograms per genre label; a row counts in every label its string contains.
+    """Rating histograms per genre label; a row counts in every label its string contains."""
+    counts = _train(spark, data_dir).groupBy("genres", "rating").agg(F.count(F.lit(1)).alias("rows"))
+    hist = labelled_histogram(counts, genres, width)
+    return hist.select("genre", "bin_lo", "bin_hi", "bin_center", "n")
+
+
+def labelled_histogram(counts: DataFrame, genres=PANEL_GENRES, width: float = 0.5) -> DataFrame:
+    """Rating histogram per genre label from ``(genres, rating, rows)`` counts.
 
-    One scan: each row carries the array of labels it matches and is exploded
-    into them, so the four panels cost one pass instead of four filters.
+    Only the few distinct genre strings are matched, never the single ratings.
     """
-    train = _train(spark, data_dir)
     matched = F.filter(F.array(*[F.lit(g) for g in genres]),
                        lambda g: F.coalesce(F.col("genres").contains(g), F.lit(False)))
-    labelled = train.select(F.explode(matched).alias("genre"), "rating")
-    hist = binned_histogram(labelled, "rating", series="genre", width=width)
-    return hist.select("genre", "bin_lo", "bin_hi", "bin_center", "n")
+    labelled = counts.select(F.explode(matched).alias("genre"), "rating", "rows")
+    return binned_histogram(labelled, "rating", series="genre", width=width, weight="rows")
 
 
 def mean_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:

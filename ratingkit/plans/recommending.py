@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingkit.operators.effects import MOVIE, USER, fit_bias_model, with_effect_values
+from ratingkit.operators.effects import MOVIE, USER, fit_bias_model, predict, with_effect_values
 from ratingkit.operators.factors import fit_factors, with_inner_product
-from ratingkit.operators.neighbours import centred_ratings, nearest_items
+from ratingkit.operators.neighbours import centred_ratings, nearest_items, neighbour_residuals
 from ratingkit.operators.recommend import rank_candidates, top_unrated
 from ratingkit.plans.common import snapshot_model_rows
 from ratingkit.plans.modeling import top_picks
@@ -42,6 +42,24 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, lam: float =
     return nearest_items(centred, k, lam)
 
 
+def neighbourhood_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Predict every validation rating from the user's ratings of neighbouring movies.
+
+    The mean and the shrunken movie and user effects give a baseline.  What they
+    leave of the user's ratings of similar movies is added, weighted by similarity.
+    """
+    rows = snapshot_model_rows(spark, data_dir)
+    model = fit_bias_model(rows.train, (MOVIE, USER), [lam])
+    left = (predict(model, rows.train).groupBy("userId", "movieId")
+            .agg(F.avg(F.col("rating") - F.col("prediction")).alias("d"))
+            .withColumn("n_items", F.count(F.lit(1)).over(Window.partitionBy("userId"))))
+    near = neighbour_residuals(rows.validation, materialize(left, "left-by-effects"), lam)
+    given = predict(model, rows.validation.select("userId", "movieId", "timestamp", "rating"), output="baseline")
+    return given.join(near, ["userId", "movieId"], "left").select(
+        "userId", "movieId", "timestamp", "rating",
+        (F.col("baseline") + F.coalesce("near", F.lit(0.0))).alias("prediction"))
+
+
 def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 5.0,
                            liked: float = 4.0) -> DataFrame:
     """How often top-``k`` lists hit movies that users rate highly in the held-out ratings.

@@ -14,11 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.functions.columns import release_year
+from ratingkit.functions.columns import mean_or_null, release_year
 from ratingkit.operators import profile as prof
 from ratingkit.operators.histogram import binned_histogram, labelled_union, log10_histogram
 from ratingkit.operators.smooth import loess
-from ratingkit.plans.profiling import PANEL_GENRES
+from ratingkit.plans.profiling import labelled_histogram
+from ratingkit.session import materialize
 from ratingkit.sources.tables import load_table
 
 REPORT_COLUMNS = ("section", "series", "x", "x_lo", "x_hi", "value", "note")
@@ -53,23 +54,23 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = prof.table_profile({"train_snapshot": train, "holdout_snapshot": held})
     parts.append(_rows(shapes, "shape", F.col("table_name"), F.col("position"), None, None,
                        F.col("n_rows"), F.concat_ws(" ", "column_name", "data_type")))
-    parts.append(_hist_rows(binned_histogram(train, "rating", width=0.5), "rating_histogram",
+    # Every other section follows from four small tables, each made in one scan.
+    rows = F.count(F.lit(1)).alias("rows")
+    rated = materialize(train.groupBy("genres", "rating").agg(rows), "report-ratings")
+    titled = materialize(train.groupBy("title").agg(rows, F.sum("rating").alias("stars")), "report-titles")
+    keyed = {key: materialize(train.groupBy(key).agg(rows, mean_or_null("rating").alias("mean")), "report-keys")
+             for key in ("userId", "movieId")}
+    parts.append(_hist_rows(binned_histogram(rated, "rating", width=0.5, weight="rows"), "rating_histogram",
                             F.lit("rating")))
-    matched = F.filter(F.array(*[F.lit(g) for g in PANEL_GENRES]),
-                       lambda g: F.coalesce(F.col("genres").contains(g), F.lit(False)))
-    genre_rows = train.select(F.explode(matched).alias("genre"), "rating")
-    parts.append(_hist_rows(binned_histogram(genre_rows, "rating", series="genre", width=0.5),
-                            "genre_histograms", F.col("genre")))
-    activity = labelled_union([("per_user", prof.count_per_key(train, "userId")),
-                               ("per_movie", prof.count_per_key(train, "movieId"))], "n")
+    parts.append(_hist_rows(labelled_histogram(rated), "genre_histograms", F.col("genre")))
+    activity = labelled_union([("per_user", keyed["userId"]), ("per_movie", keyed["movieId"])], "rows")
     parts.append(_hist_rows(log10_histogram(activity, "value", series="series"),
                             "activity_log_histograms", F.col("series")))
-    means = labelled_union([("user_mean", prof.mean_per_key(train, "userId", output="m")),
-                            ("movie_mean", prof.mean_per_key(train, "movieId", output="m"))], "m")
+    means = labelled_union([("user_mean", keyed["userId"]), ("movie_mean", keyed["movieId"])], "mean")
     parts.append(_hist_rows(binned_histogram(means, "value", series="series", bins=30),
                             "mean_histograms", F.col("series")))
-    yearly = (train.withColumn("year", release_year("title")).filter(F.col("year").isNotNull())
-              .groupBy("year").agg(F.avg("rating").alias("y"), F.count(F.lit(1)).alias("n")))
+    yearly = (titled.withColumn("year", release_year("title")).filter(F.col("year").isNotNull())
+              .groupBy("year").agg((F.sum("stars") / F.sum("rows")).alias("y"), F.sum("rows").alias("n")))
     parts.append(_rows(yearly, "year_mean", F.lit("points"), F.col("year"), None, None,
                        F.col("y"), F.col("n").cast("string")))
     parts.append(_rows(loess(yearly, x="year", y="y"), "year_mean", F.lit("smooth"),

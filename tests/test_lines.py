@@ -96,7 +96,7 @@ def test_command_line_lists_every_plan_job():
     jobs = available_jobs()
     assert "modeling.lambda_sweep" in jobs and "ingestion.read_movies" in jobs
     assert all(name.split(".")[0] in {"ingestion", "preparation", "profiling", "modeling",
-                                      "approximate", "recommending", "report"} for name in jobs)
+                                      "approximate", "recommending", "evaluation", "report"} for name in jobs)
 
 
 def test_stepped_range_matches_the_grids(spark):

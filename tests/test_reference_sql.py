@@ -11,7 +11,7 @@ import os
 import pytest
 
 from helpers import duckdb_over, rows_of, same_rows
-from ratingkit.plans import ingestion, modeling, preparation, profiling, recommending
+from ratingkit.plans import evaluation, ingestion, modeling, preparation, profiling, recommending
 from ratingkit.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -85,6 +85,10 @@ JOBS = {
     "score_rating_deliveries": modeling.score_rating_deliveries,
     "similar_movies": recommending.similar_movies,
     "recommendation_quality": recommending.recommendation_quality,
+    "neighbourhood_model": recommending.neighbourhood_model,
+    "unify_double_listings": preparation.unify_double_listings,
+    "predict_as_of": evaluation.predict_as_of,
+    "prediction_calibration": evaluation.prediction_calibration,
 }
 
 # Jobs whose inputs carry most of the dirty rows; also checked on the odd tables.
@@ -93,7 +97,8 @@ EDGE_JOBS = ("read_ratings", "read_movies", "quarantine_rating_lines", "ingest_r
              "quarantine_invalid_ratings", "enrich_ratings", "null_profile", "rating_range",
              "genre_stats", "genre_vocabulary", "year_mean", "split_train_validation",
              "stratified_holdout", "anti_join_removed", "model_comparison", "merge_rating_deliveries",
-             "score_rating_deliveries", "similar_movies", "genre_name_effects")
+             "score_rating_deliveries", "similar_movies", "genre_name_effects", "neighbourhood_model",
+             "unify_double_listings", "predict_as_of", "prediction_calibration")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

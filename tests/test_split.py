@@ -117,7 +117,7 @@ def test_snapshot_rewrite_replaces(spark, scratch_dir):
     assert back.drop("split").schema == train.schema
 
 
-def test_approximate_cuts_for_a_continuous_label(spark):
+def test_strata_of_a_continuous_label(spark):
     import random
 
     rng = random.Random(5)
@@ -125,9 +125,10 @@ def test_approximate_cuts_for_a_continuous_label(spark):
     rows = [(i, i % 17, rng.random() * 100, i) for i in range(4000)]
     df = spark.createDataFrame(rows, "userId long, movieId long, score double, timestamp long")
     parts = [F.col("userId"), F.col("movieId"), F.col("timestamp")]
-    flagged = stratified_holdout(df, "score", 0.1, 1, hash_parts=parts, exact_cuts=False)
+    flagged = stratified_holdout(df, "score", 0.1, 1, hash_parts=parts, few_values=False)
     assert flagged.count() == 4000
-    cuts, _ = split_mod.label_summary(df, "score", exact=False)
+    cuts, _ = split_mod.label_summary(df, "score", few_values=False)
+    assert cuts == pytest.approx(split_mod.label_summary(df, "score")[0], rel=1e-12) and len(cuts) == 5
     per = (flagged.withColumn("s", split_mod.stratum_of("score", cuts)).groupBy("s")
            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("held_out").cast("int")).alias("h"))
            .collect())

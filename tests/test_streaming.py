@@ -6,7 +6,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from helpers import rows_of, same_rows
 from ratingkit.sources.ingest import merge_catalogue, valid_rating_lines
 from ratingkit.streaming import deliveries, refresh, stats
 
@@ -190,6 +192,26 @@ def test_model_refresh_with_compaction_equals_refit(spark, scratch_dir):
         assert got[("user", str(u))] == (len(mine), pytest.approx(expected))
 
 
+def test_a_delivery_reads_only_the_buckets_of_its_movies(spark, scratch_dir):
+    # Made-up ratings of 60 movies; the delivery names one of them.
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(1, 25) for m in range(1, 61) if (u + m) % 3]
+    base = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    refresh.seed_pairs(base, os.path.join(scratch_dir, "pairs"))
+    earlier = refresh.pairs_before(spark, os.path.join(scratch_dir, "pairs"), 1)
+    new = [(3, 7, 5.0), (99, 7, 1.0)]
+    delivered = refresh.pair_totals(spark.createDataFrame(new, "userId long, movieId long, rating double"))
+    model = refresh.model_from_pairs(refresh.pair_totals(base), 1.5)
+    bucket = earlier.filter("movieId = 7").select(refresh.BUCKET_COL).first()[0]
+    needed = earlier.filter(F.col(refresh.BUCKET_COL) == bucket)
+    assert 0 < len(needed.inputFiles()) and needed.count() < earlier.count() / 4
+    updated = refresh.updated_model(model, delivered, needed, 1.5)
+    refit = refresh.model_from_pairs(refresh.pair_totals(base.union(
+        spark.createDataFrame(new, "userId long, movieId long, rating double"))), 1.5)
+    columns = ["effect", "key", "n", "value"]
+    ok, why = same_rows(rows_of(refit.select(*columns)), rows_of(updated.select(*columns)), 1e-9)
+    assert ok, why
+
+
 def test_old_versions_expire_and_an_interrupted_one_is_passed_over(spark, scratch_dir):
     writer = deliveries.VersionWriter(scratch_dir)
     for version in range(4):
