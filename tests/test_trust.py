@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ratingkit.operators import resampling
 from ratingkit.operators.bootstrap import bag_sums, interval, redrawn_means
 from ratingkit.operators.joint_effects import fit_joint_effects
 from ratingkit.operators.quantiles import values_at
@@ -61,6 +62,36 @@ def test_joint_model_scores_new_rows(spark, small_dir, scratch_dir):
     assert missing == 0 and error < spread
 
 
+def test_standard_errors_agree_with_refits(spark, monkeypatch):
+    """Refits in NumPy on redrawn rows; the operator handles its redraws in several groups."""
+    rows, lam, random = _rated(4, 120), 5.0, np.random.default_rng(9)
+    monkeypatch.setattr(resampling, "MAX_CELLS", 900)
+    codes = {}
+    for effect, i in (("movie", 1), ("user", 0), ("year", 2), ("genres", 3)):
+        names = list(dict.fromkeys(row[i] for row in rows))
+        codes[effect] = names, np.array([names.index(row[i]) for row in rows])
+    stars = np.array([row[4] for row in rows])
+
+    def fit(copies):
+        left, found = stars - (copies * stars).sum() / copies.sum(), {}
+        for effect, (names, code) in codes.items():
+            found[effect] = np.bincount(code, copies * left, len(names)) / (np.bincount(code, copies, len(names)) + lam)
+            left = left - found[effect][code]
+        return found
+
+    exact = fit(np.ones(len(rows)))
+    redrawn = [fit(np.bincount(random.integers(0, len(rows), len(rows)), minlength=len(rows))) for _ in range(3000)]
+    found = {(r["effect"], r["key"]): r for r in resampling.effect_errors(
+        spark.createDataFrame(rows, RATED), lam, redraws=400).collect()}
+    assert len(found) == sum(len(names) for names, _ in codes.values())
+    for effect, (names, code) in codes.items():
+        for at, name in enumerate(names):
+            row = found[effect, None if name is None else str(name)]
+            expected = np.std([fitted[effect][at] for fitted in redrawn])
+            assert row["n"] == (code == at).sum() and row["value"] == pytest.approx(exact[effect][at], abs=1e-9)
+            assert row["std_error"] == pytest.approx(expected, rel=0.2, abs=0.001)
+
+
 @pytest.mark.parametrize("values", [[3.0], [2.0] * 9, [1.0, 4.0], [float(i * i % 101) for i in range(400)]])
 def test_quantiles_equal_numpy(spark, values):
     given = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "x double").repartition(6)
