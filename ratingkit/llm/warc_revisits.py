@@ -63,6 +63,11 @@ def _carried(dated: DataFrame, response: Column, within: list[str], period: str)
     return periods.select(*within, period, F.last("last", ignorenulls=True).over(before).alias(f"before_{period}"))
 
 
+def _spread(key: str, *others: str) -> Column:
+    """0 where there is a key; otherwise a hash, so that rows without one don't meet in one task."""
+    return F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(F.lit(0).cast("long"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Revisits with the response they stand for.
 
@@ -87,9 +92,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     agrees = F.coalesce(F.col("tag") == F.col("found.tag"), F.col("modified") == F.col("found.modified"), F.lit(True))
     chosen = (matched.where(agrees & F.col("found").isNotNull())
               .groupBy("record_id", "captured").agg(F.max("found.id").alias("response_id")))
-    copies = records.where("type = 'response'").groupBy(F.col("record_id").cast("long").alias("response_id")).agg(
-        F.max(F.struct("payload", F.array_sort(F.map_entries("headers")).alias("headers"))).alias("one"))
-    stored = copies.select("response_id", F.map_from_entries("one.headers").alias("stored"), "one.payload")
+    responses = records.where("type = 'response'").select(F.col("record_id").cast("long").alias("response_id"),
+                                                          "payload", F.map_entries("headers").alias("headers"))
+    copies = responses.withColumn("spread", _spread("response_id", "payload")).groupBy("response_id", "spread").agg(
+        F.max(F.struct("payload", F.array_sort("headers").alias("headers"))).alias("one"))
+    stored = copies.select("response_id", "spread", F.map_from_entries("one.headers").alias("stored"), "one.payload")
     own = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     updates = F.map_filter(own, lambda key, _: F.lower(key).isin(*UPDATED_HEADERS))
     replaced = F.transform(F.map_keys(updates), F.lower)
@@ -97,5 +104,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.map_concat(_without(F.coalesce("stored", F.create_map().cast("map<string,string>")), replaced), updates))
     revisits = records.where("type = 'revisit'").select(
         F.col("record_id").cast("long").alias("record_id"), "url", "captured", "headers")
-    return (revisits.join(chosen, ["record_id", "captured"], "left").join(stored, "response_id", "left")
+    return (revisits.join(chosen, ["record_id", "captured"], "left")
+            .withColumn("spread", _spread("response_id", "record_id", "captured"))
+            .join(stored, ["response_id", "spread"], "left")
             .select("record_id", "url", "captured", "response_id", merged.alias("headers"), "payload"))
