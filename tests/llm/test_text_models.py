@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,30 +100,79 @@ def test_base_score_counts_and_model(make_docs, prose):
     assert scores[4].score > scores[4].base_score + 50  # the pattern is predictable from its context
 
 
-def test_next_word_probabilities_sum_to_one(spark, make_docs, prose):
-    texts = ["der hund und die katze " * 40, prose(3, 500)]
-    work = suffix_tree_lm.WorkTables(spark, "test")
-    tree, vocabulary = suffix_tree_lm.learn_tree(suffix_tree_lm.utf8_texts_of(make_docs(texts)), work)
-    assert any(len(level.contexts) for level in tree.levels)
-    words = vocabulary.toPandas()["token"].to_numpy(np.int64)
-    history = suffix_tree_lm._chunks([b"x der hund"])
-    before = next(history)[0][:3]
-    unknown = 0.5 / tree.scale
-    for length in (0, 1, 2, 3):
-        total = 0.0
-        for word in words:
-            sequence = np.append(before[3 - length:], word)
-            logs, _ = tree.log_probabilities(sequence, np.arange(length + 1))
-            total += 10 ** logs[-1]
-        rest = 1.0
-        for level_length in range(min(length, len(tree.levels)), 0, -1):
-            level = tree.levels[level_length - 1]
-            sequence = np.append(before[3 - length:], 0)
-            ids = np.where(tree.places_of(sequence) >= 0, tree.word_ids[tree.places_of(sequence)], -1)
-            node = suffix_tree_lm._find(level.contexts, tree.contexts_before(ids, np.arange(length + 1), level_length))
-            if node[-1] >= 0:
-                rest *= 10 ** level.rest[node[-1]]
-        assert total + rest * unknown == pytest.approx(1.0, abs=1e-6)
+def _plain_tree(training, depth):
+    """The suffix tree by its definition, in dictionaries; returns the probability of a word after a history."""
+    counts = Counter(w for words in training for w in words)
+    total, distinct = sum(counts.values()), len(counts)
+    seen = {}
+    for words in training:
+        for at, word in enumerate(words):
+            for length in range(1, depth + 1):
+                if at >= length:
+                    seen.setdefault(words[at - length:at], Counter())[word] += 1
+    nodes = {}
+
+    def probability(word, history):
+        for length in range(min(depth, len(history)), 0, -1):
+            node = nodes.get(history[len(history) - length:])
+            if node:
+                stored, rest = node
+                return stored[word] if word in stored else rest * probability(word, history[len(history) - length + 1:])
+        return (counts[word] + 0.5) / (total + 0.5 * (distinct + 1))
+
+    for context in sorted(seen, key=len):
+        size = sum(seen[context].values())
+        own = {word: (n - 0.5) / size for word, n in seen[context].items() if n >= suffix_tree_lm.MIN_PAIR}
+        if size < suffix_tree_lm.MIN_CONTEXT or not own:
+            continue
+        below = {word: probability(word, context[1:]) for word in own}
+        left, left_below = 1 - sum(own.values()), 1 - sum(below.values())
+        gain = sum(p * math.log(p / below[word]) for word, p in own.items()) + left * math.log(left / left_below)
+        if size * gain > 0.5 * len(own) * math.log(total):
+            nodes[context] = own, left / left_below
+    return probability, nodes, counts
+
+
+def _sentences(seed, n, variants=1):
+    """Made-up text whose next word mostly follows from the first, second or third word before it."""
+    picker, order = random.Random(seed), 1 + seed % 3
+    letters = ("abcd", "efgh", "ijkl")[seed % 3]
+    words = list(letters[:3])
+    for _ in range(n):
+        place = (letters.index(words[-order][0]) + 1) % 4 if picker.random() < 0.8 else picker.randrange(4)
+        words.append(letters[place] + (str(picker.randrange(variants)) if variants > 1 else ""))
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("task_tokens", [4_000_000, 700])
+def test_scores_equal_a_plain_tree(make_docs, monkeypatch, task_tokens):
+    monkeypatch.setattr(suffix_tree_lm, "TASK_TOKENS", task_tokens)
+    monkeypatch.setattr(suffix_tree_lm, "MIN_CONTEXT", 10)
+    monkeypatch.setattr(suffix_tree_lm, "MIN_PAIR", 3)
+    texts = [_sentences(n, 150) for n in range(40)] + [None, "", "new words here", "a " * 300]
+    tokens = [tuple((text or "").lower().split()) + ("",) for text in texts]
+    probability, nodes, counts = _plain_tree(tokens[5:40], 3)
+    assert {len(context) for context in nodes} == {1, 2, 3}
+    rows = suffix_tree_lm.score_texts(make_docs(texts).repartition(5), make_docs(texts[5:40])).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = tokens[row.doc_id - 1]
+        expected = sum(math.log10(probability(word, words[:at])) for at, word in enumerate(words))
+        assert row.score == pytest.approx(expected, abs=1e-6)
+    for history in ((), *list(nodes)[::7]):
+        unseen = probability("never seen", history)
+        assert sum(probability(word, history) for word in counts) + unseen == pytest.approx(1, abs=1e-9)
+
+
+def test_more_text_keeps_more_contexts(spark, make_docs):
+    sizes = []
+    for count in (20, 200):
+        work = suffix_tree_lm.WorkTables(spark, "test")
+        texts = suffix_tree_lm.utf8_texts_of(make_docs([_sentences(n, 200, variants=5) for n in range(count)]))
+        vocabulary, _ = suffix_tree_lm.learn_vocabulary(texts, work)
+        levels = suffix_tree_lm.learn_tree(texts, vocabulary, work)
+        sizes.append([level.where("node").select("context").distinct().count() for level in levels])
+    assert all(more >= few for few, more in zip(*sizes)) and sum(sizes[1]) > 2 * sum(sizes[0])
 
 
 def test_nothing_to_learn_from(make_docs):
