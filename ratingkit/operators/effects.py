@@ -31,6 +31,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +60,6 @@ USER = EffectKey("user", "userId", "b_u", many=True)
 YEAR = EffectKey("year", "year", "b_y", small=True)
 GENRES = EffectKey("genres", "genres", "b_g", small=True)
 
-# Most small-keyed effects fitted together from one pass (every pair of them is summed up).
-MAX_SHARED_TAIL = 3
 FOUR_EFFECTS = (MOVIE, USER, YEAR, GENRES)
 
 # The shrinkage grids of the analysis: 0, 1, ..., 10 and 0, 0.25, ..., 10.
@@ -217,7 +216,7 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
             table = materialize(table, f"effect-{spec.name}")
         tables.append(table)
     if tail_start < len(keys):
-        tables += _fit_shared_tail(base, keys, tables, tail_start, mu, grid, label, checkpoint)
+        tables += _fit_shared_tail(base, keys, tables, tail_start, mu, grid, label)
     return BiasModel(mu=mu, n_rows=n_rows, lambdas=grid, keys=keys, tables=tuple(tables),
                      label=label)
 
@@ -225,62 +224,41 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
 def _shared_tail_start(keys: Sequence[EffectKey]) -> int:
     """Index where a run of two or more small-keyed effects ends the model, else ``len(keys)``."""
     start = len(keys)
-    while start > 1 and keys[start - 1].small and len(keys) - start < MAX_SHARED_TAIL:
+    while start > 1 and keys[start - 1].small:
         start -= 1
     return start if len(keys) - start >= 2 else len(keys)
 
 
 def _fit_shared_tail(base: DataFrame, keys: tuple[EffectKey, ...], tables: list[DataFrame],
-                     start: int, mu: float | None, grid: tuple[float, ...], label: str,
-                     checkpoint: bool) -> list[DataFrame]:
+                     start: int, mu: float | None, grid: tuple[float, ...], label: str) -> list[DataFrame]:
     """Fit the small-keyed effects ``keys[start:]`` from one pass over the rows.
 
-    For a tail effect ``k`` the residual sum of a key value ``v`` is
-
-        S_k(v) = R_k(v) - sum over earlier tail effects j, values w of c_kj(v, w) * e_j(w)
-
-    where ``R_k`` sums ``rating - mu - (effects before the tail)`` over the rows
-    of ``v`` and ``c_kj(v, w)`` counts the rows with both values.  One
-    aggregation by all the tail's key columns, in a single scan (and a single
-    join with the large earlier effect tables), is summed up to every ``R_k`` and
-    ``c_kj``; the rest is arithmetic on tables with one row per key value or
-    value pair.
+    One aggregation by all the tail's key columns, in a single scan (and a single
+    join with the large earlier effect tables), sums ``rating - mu - (effects
+    before the tail)``.  Its cells, one per combination of release year and genre
+    string, are few enough for the Spark driver, where each effect is fitted and
+    taken off the cells before the next one.
     """
     tail = keys[start:]
-    cols = [k.column for k in tail]
     joined = attach_effect_arrays(base, keys[:start], tables)
-    residuals = [F.col(label) - _prediction_at(mu, start, pos) for pos in range(len(grid))]
-    combined = joined.groupBy(*cols).agg(
+    cells = joined.groupBy(*[k.column for k in tail]).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(residuals[0]).alias("_n_ok"),
-        *[F.sum(r).alias(f"_s{pos}") for pos, r in enumerate(residuals)])
-    if checkpoint:
-        combined = materialize(combined, "effect-tail-sums")
-    sum_columns = ["n", "_n_ok", *[f"_s{pos}" for pos in range(len(grid))]]
-
+        *[F.sum(F.col(label) - _prediction_at(mu, start, pos)).alias(f"_s{pos}") for pos in range(len(grid))]).collect()
+    n = np.array([row["n"] for row in cells], np.float64)
+    left = np.array([[row[f"_s{pos}"] for pos in range(len(grid))] for row in cells], np.float64).reshape(-1, len(grid))
     fitted: list[DataFrame] = []
-    for i, spec in enumerate(tail):
-        sums = combined.groupBy(spec.column).agg(*[F.sum(name).alias(name) for name in sum_columns])
-        for j in range(i):
-            other = tail[j]
-            pairs = combined.groupBy(F.col(spec.column).alias("_v"), F.col(other.column).alias("_w")).agg(
-                F.sum("n").alias("_c"))
-            effect_j = fitted[j].select(F.col(other.column).alias("_w2"), F.col("effect").alias("_e"))
-            linked = pairs.join(effect_j, pairs["_w"].eqNullSafe(effect_j["_w2"]), "inner")
-            correction = linked.groupBy("_v").agg(*[
-                F.sum(F.col("_c") * F.col("_e")[pos]).alias(f"_d{pos}") for pos in range(len(grid))])
-            sums = sums.join(correction, sums[spec.column].eqNullSafe(correction["_v"]), "left")
-            sums = sums.select(spec.column, "n", "_n_ok", *[
-                (F.col(f"_s{pos}") - F.coalesce(F.col(f"_d{pos}"), F.lit(0.0))).alias(f"_s{pos}")
-                for pos in range(len(grid))])
-        effect = F.array(*[
-            F.when(F.col("_n_ok") == F.col("n"), F.col(f"_s{pos}") / (F.col("n") + F.lit(lam)))
-            for pos, lam in enumerate(grid)
-        ])
-        table = sums.select(F.col(spec.column), F.col("n"), effect.alias("effect"))
-        if checkpoint:
-            table = materialize(table, f"effect-{spec.name}")
-        fitted.append(table)
+    for spec in tail:
+        places: dict = {}
+        codes = np.array([places.setdefault(row[spec.column], len(places)) for row in cells], np.int64)
+        sums, counts = np.zeros((len(places), len(grid))), np.bincount(codes, n, len(places))
+        np.add.at(sums, codes, left)
+        effects = sums / (counts[:, None] + np.array(grid))
+        left = left - n[:, None] * effects[codes]
+        # Without a mean (a rating is missing) no effect is known.
+        rows = [(key, int(count), [None] * len(grid) if mu is None else effect.tolist())
+                for key, count, effect in zip(places, counts, effects)]
+        kind = base.schema[spec.column].dataType.simpleString()
+        fitted.append(base.sparkSession.createDataFrame(rows, f"{spec.column} {kind}, n bigint, effect array<double>"))
     return fitted
 
 
