@@ -45,6 +45,8 @@ MIN_PAIR = 4
 DISCOUNT = 0.5
 ID_BITS = 20  # holds 1 / TOKEN_SHARE word ids, and three of them fit a long
 FILTER_SLOTS = 134_217_689  # a prime; 16 MB of bits
+WORD_GROUPS = 32  # contexts are dealt by last word to so many groups, more for very large corpora
+GROUP_TOKENS = 40_000_000
 TASK_TOKENS = 4_000_000
 CHUNK_TOKENS = 400_000
 END = xxhash.xxh64_intdigest(b"")
@@ -123,11 +125,12 @@ def _coded(batches: Batches, vocabulary: Vocabulary) -> Batches:
             for column, value in zip(columns, values):
                 column.append(value)
         kinds = [pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)],
-                                         names=["doc_id", "ids", "n_tokens", "n_known", "base_score", "rare"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("learn"), *map(pa.array, columns, kinds)],
+            names=["doc_id", "learn", "ids", "n_tokens", "n_known", "base_score", "rare"])
 
 
-_CODED = "doc_id long, ids array<int>, n_tokens long, n_known long, base_score double, rare array<long>"
+_CODED = "doc_id long, learn boolean, ids array<int>, n_tokens long, n_known long, base_score double, rare array<long>"
 
 
 def _sequences(lists: pa.ListArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,21 +147,40 @@ def _sequences(lists: pa.ListArray, length: int) -> tuple[np.ndarray, np.ndarray
     return ids, np.where(known, packed, -1), text
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Some texts at a time, of about :data:`CHUNK_TOKENS` tokens, to keep the arrays over them small."""
+    tokens = len(batch.column("ids").flatten())
+    step = max(1, len(batch) * CHUNK_TOKENS // max(1, tokens))
+    for at in range(0, len(batch), step):
+        yield batch.slice(at, step)
+
+
 def _pair_counts(batches: Batches, length: int, possible: np.ndarray | None) -> Batches:
     """Counts of each frequent word after each context that may be frequent enough."""
     for batch in batches:
-        lists = batch.column("ids")
-        ids, context, _ = _sequences(lists, length)
-        at = np.flatnonzero((context >= 0) & (ids >= 0))
-        if possible is not None:
-            slot = context[at] % FILTER_SLOTS
-            at = at[possible[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
-        order = at[np.lexsort((ids[at], context[at]))]
-        context, ids = context[order], ids[order]
-        first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (ids[1:] != ids[:-1]))[:len(order)])
+        found = []
+        for part in _slices(batch):
+            ids, context, _ = _sequences(part.column("ids"), length)
+            at = np.flatnonzero((context >= 0) & (ids >= 0))
+            if possible is not None:
+                at = at[_is_possible(possible, context[at])]
+            found.append((context[at], ids[at].astype(np.int32)))
+        context, ids = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+        if length < 3:  # context and next word fit one number, which sorts faster
+            pairs = np.sort(context << ID_BITS | ids)
+            context, ids = pairs >> ID_BITS, (pairs & ((1 << ID_BITS) - 1)).astype(np.int32)
+        else:
+            order = np.lexsort((ids, context))
+            context, ids = context[order], ids[order]
+        first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (ids[1:] != ids[:-1]))[:len(ids)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(context[first]), pa.array(ids[first].astype(np.int32)),
-             pa.array(np.diff(np.append(first, len(order))))], names=["context", "next", "n"])
+            [pa.array(context[first]), pa.array(ids[first]), pa.array(np.diff(np.append(first, len(ids))))],
+            names=["context", "next", "n"])
+
+
+def _is_possible(filter_: np.ndarray, context: np.ndarray) -> np.ndarray:
+    slot = context % FILTER_SLOTS
+    return filter_[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
 def _bits_of(contexts: DataFrame) -> np.ndarray:
@@ -198,18 +220,26 @@ def grow_level(counted: DataFrame, sizes: DataFrame, shorter: DataFrame, length:
         "base", "node", "rest")
 
 
-def learn_tree(texts: DataFrame, vocabulary: Vocabulary, work: WorkTables, depth: int = DEPTH) -> list[DataFrame]:
-    """The levels of the tree, as tables of :func:`grow_level`, from ``(doc_id, text binary)`` rows."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    coded = work.write(map_batches(texts, lambda it: _coded(it, shared.value), _CODED).select("ids"), "training")
+def coded_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, text binary, learn)`` rows as word ids, see :func:`_coded`."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    return map_batches(texts, lambda it: _coded(it, shared.value), _CODED)
+
+
+def learn_tree(coded: DataFrame, vocabulary: Vocabulary, work: WorkTables,
+               depth: int = DEPTH) -> tuple[list[DataFrame], list[np.ndarray]]:
+    """The levels of the tree, as tables of :func:`grow_level`, from the ``ids`` of coded texts.
+
+    Also returns, for each length above one, a filter of the contexts that occur often enough.
+    """
+    spark = coded.sparkSession
     words = spark.createDataFrame(pa.table({"next": pa.array(np.arange(len(vocabulary.counts)), pa.int32()),
                                             "size": pa.array(vocabulary.counts)}))
     end = int(vocabulary.ids_of(np.array([END], np.uint64).view(np.int64))[0])
     base = (F.col("size") + 0.5) / float(vocabulary.scale)
     below = words.select(F.lit(0).cast("long").alias("context"), "next", base.alias("p"), base.alias("base"))
     sizes = words.select(F.col("next").cast("long").alias("context"), "size").where(F.col("size") >= MIN_CONTEXT)
-    possible, levels = None, []
+    possible, levels, filters = None, [], []
     for length in range(1, depth + 1):
         bits = spark.sparkContext.broadcast(possible)
         counts = map_batches(coded, lambda it, length=length, bits=bits: _pair_counts(it, length, bits.value),
@@ -224,8 +254,8 @@ def learn_tree(texts: DataFrame, vocabulary: Vocabulary, work: WorkTables, depth
             F.col("n").alias("size"))
         if length < depth:
             possible = _bits_of(sizes)
-    work.drop("training")
-    return levels
+            filters.append(possible)
+    return levels, filters
 
 
 @dataclass
@@ -237,7 +267,7 @@ class Tasks:
 
     @classmethod
     def for_tokens(cls, vocabulary: Vocabulary, tokens: int) -> Tasks:
-        groups = max(1, -(-tokens // TASK_TOKENS))
+        groups = max(WORD_GROUPS, tokens // GROUP_TOKENS)
         counts = np.bincount(np.arange(len(vocabulary.counts)) % groups, vocabulary.counts, groups)
         share = counts * (tokens / max(1, vocabulary.total))
         count = np.maximum(1, np.round(share / TASK_TOKENS)).astype(np.int64)
@@ -253,20 +283,19 @@ _MET_KINDS = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64(), pa.b
 _MET_NAMES = [part.split()[0] for part in _MET.split(", ")]
 
 
-def _placed(batches: Batches, tasks: Tasks, depth: int) -> Batches:
-    """The contexts of all tokens, packed for the tasks that score them."""
-    turn = 0
-    for batch in batches:
+def _placed(batches: Batches, tasks: Tasks, filters: list[np.ndarray]) -> Batches:
+    """The longest possible context of every token, packed for the tasks that score them."""
+    for turn, batch in enumerate(part for batch in batches for part in _slices(batch)):
         lists, rows = batch.column("ids"), batch.column("row").to_numpy()
         ids, last, text = _sequences(lists, 1)
         packed = last.copy()
-        for length in range(2, depth + 1):
+        for length, filter_ in enumerate(filters, 2):
             longer = _sequences(lists, length)[1]
-            packed = np.where(longer >= 0, longer | (length - 1) << ID_BITS * 3, packed)
+            fits = (longer >= 0) & _is_possible(filter_, np.maximum(longer, 0))
+            packed = np.where(fits, longer | (length - 1) << ID_BITS * 3, packed)
         at = np.flatnonzero(last >= 0)
         group = last[at] % len(tasks.first)
         task = tasks.first[group] + turn % tasks.count[group]
-        turn += 1
         order = np.argsort(task, kind="stable")
         at, task = at[order], task[order]
         edges = np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)])
@@ -332,10 +361,12 @@ def _scored(batches: Batches, depth: int) -> Batches:
             start = stop
 
 
-def _context_gains(coded: DataFrame, levels: list[DataFrame], vocabulary: Vocabulary, tokens: int) -> DataFrame:
+def _context_gains(coded: DataFrame, levels: list[DataFrame], filters: list[np.ndarray], vocabulary: Vocabulary,
+                   tokens: int) -> DataFrame:
     """``(row, gain)``: what its contexts add to the base score of each text."""
     tasks, depth = Tasks.for_tokens(vocabulary, tokens), len(levels)
-    contexts = map_batches(coded.select("row", "ids"), lambda it: _placed(it, tasks, depth), _MET)
+    shared = coded.sparkSession.sparkContext.broadcast(filters)
+    contexts = map_batches(coded.select("row", "ids"), lambda it: _placed(it, tasks, shared.value), _MET)
     group = F.col("context").bitwiseAND(F.lit((1 << ID_BITS) - 1)) % len(tasks.first) + 1
     first, count = (F.element_at(F.lit(array), group.cast("int")) for array in (tasks.first, tasks.count))
     met = contexts
@@ -351,28 +382,27 @@ def _context_gains(coded: DataFrame, levels: list[DataFrame], vocabulary: Vocabu
     return map_batches(dealt, lambda it: _scored(it, depth), "row long, gain double")
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                 depth: int = DEPTH) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` of every row of ``docs``.
 
-    The tree is learned from the rows of ``training``, with contexts of up to
-    ``depth`` (at most three) words.  ``base_score`` is the text's log10
+    The tree is learned from the rows for which ``learn`` is true, with contexts
+    of up to ``depth`` (at most three) words.  ``base_score`` is the text's log10
     probability by token frequencies alone.
     """
     work = WorkTables(docs.sparkSession, "suffix-tree")
-    texts = utf8_texts_of(training, id_col, text_col)
-    vocabulary, table = learn_vocabulary(texts, work)
-    levels = learn_tree(texts, vocabulary, work, depth)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    coded = work.write(map_batches(utf8_texts_of(docs, id_col, text_col), lambda it: _coded(it, shared.value), _CODED)
-                       .withColumn("row", F.monotonically_increasing_id()), "coded")
+    texts = utf8_texts_of(docs.withColumn("__learn", F.coalesce(learn, F.lit(False))), id_col, text_col, "__learn") \
+        .withColumnRenamed("__learn", "learn")
+    vocabulary, table = learn_vocabulary(texts.where("learn"), work)
+    coded = work.write(coded_texts(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()), "coded")
+    levels, filters = learn_tree(coded.where("learn").select("ids"), vocabulary, work, depth)
     tokens = coded.agg(F.sum("n_tokens")).first()[0] or 0
-    gains = _context_gains(coded, levels, vocabulary, tokens).groupBy("row").agg(F.sum("gain").alias("gain"))
+    gains = _context_gains(coded, levels, filters, vocabulary, tokens).groupBy("row").agg(F.sum("gain").alias("gain"))
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(vocabulary.scale)))
     rare = coded.select("row", F.explode("rare").alias("token")).join(table, "token", "left").groupBy("row").agg(
         F.sum(log).alias("rare_score"), F.count("n").alias("rare_known"))
     base = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-    return coded.drop("rare", "ids").join(rare, "row", "left").join(gains, "row", "left").select(
+    return coded.drop("rare", "ids", "learn").join(rare, "row", "left").join(gains, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.coalesce("gain", F.lit(0.0))).alias("score"))
@@ -381,6 +411,6 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document; a fifth of the ids is held out from learning."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    scored = score_texts(docs, docs.where(fold_of("doc_id", 5) != 1))
+    scored = score_texts(docs, fold_of("doc_id", 5) != 1)
     return scored.select("doc_id", (fold_of("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from ratingkit.session import ship_library, work_root
 
 
-def texts_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns ``(doc_id long, text string)``; a NULL text becomes the empty text."""
+def texts_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+    """The columns ``(doc_id long, text string)`` and any named after them; a NULL text becomes the empty text."""
     return df.select(F.col(id_col).cast("long").alias("doc_id"),
-                     F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                     F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *more)
 
 
-def utf8_texts_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def utf8_texts_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
     """As :func:`texts_of`, with the text as its UTF-8 bytes."""
-    return texts_of(df, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
+    return texts_of(df, id_col, text_col, *more).withColumn("text", F.col("text").cast("binary"))
 
 
 def fold_of(id_col: str | Column, folds: int) -> Column:

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingkit.llm.tables import WorkTables
+
 # Headers of a 304 answer that replace those of the stored response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 _TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|gclid|fbclid|sessionid)=[^&]*&?"
@@ -79,7 +81,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").cast("long").alias("record_id"), "type", canonical_url("url").alias("site"), "captured",
         F.regexp_replace(_header("etag"), "^W/", "").alias("tag"), _header("last-modified").alias("modified"),
     ).withColumns({"day": F.to_date("captured"), "minute": F.date_trunc("minute", "captured")})
-    dated = narrow.where("site IS NOT NULL AND captured IS NOT NULL")
+    # Written once: the steps below read it three times.
+    dated = WorkTables(records.sparkSession, "revisits").write(
+        narrow.where("site IS NOT NULL AND captured IS NOT NULL"), "dated")
     response = F.when(F.col("type") == "response",
                       F.struct("captured", F.col("record_id").alias("id"), "tag", "modified"))
     # A range frame that ends before the current instant leaves out responses of the same instant.

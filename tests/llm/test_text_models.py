@@ -85,11 +85,10 @@ def test_rules_are_read_from_a_forest_description():
 def test_base_score_counts_and_model(make_docs, prose):
     pattern = "der hund und die katze "
     texts = [None, "", "  ", pattern * 60, (pattern * 50).upper(), prose(1, 400), prose(1, 400), "unseen " * 3]
-    training = texts[:7]
     tokens = [(t or "").lower().split() + [""] for t in texts]
     counts = Counter(w for words in tokens[:7] for w in words)
     total, distinct = sum(counts.values()), len(counts)
-    rows = suffix_tree_lm.score_texts(make_docs(texts), make_docs(training)).collect()
+    rows = suffix_tree_lm.score_texts(make_docs(texts), F.col("doc_id") <= 7).collect()
     assert len(rows) == len(texts)
     for row in rows:
         words = tokens[row.doc_id - 1]
@@ -153,7 +152,7 @@ def test_scores_equal_a_plain_tree(make_docs, monkeypatch, task_tokens):
     tokens = [tuple((text or "").lower().split()) + ("",) for text in texts]
     probability, nodes, counts = _plain_tree(tokens[5:40], 3)
     assert {len(context) for context in nodes} == {1, 2, 3}
-    rows = suffix_tree_lm.score_texts(make_docs(texts).repartition(5), make_docs(texts[5:40])).collect()
+    rows = suffix_tree_lm.score_texts(make_docs(texts).repartition(5), F.col("doc_id").between(6, 40)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         words = tokens[row.doc_id - 1]
@@ -170,12 +169,13 @@ def test_more_text_keeps_more_contexts(spark, make_docs):
         work = suffix_tree_lm.WorkTables(spark, "test")
         texts = suffix_tree_lm.utf8_texts_of(make_docs([_sentences(n, 200, variants=5) for n in range(count)]))
         vocabulary, _ = suffix_tree_lm.learn_vocabulary(texts, work)
-        levels = suffix_tree_lm.learn_tree(texts, vocabulary, work)
+        coded = suffix_tree_lm.coded_texts(texts.withColumn("learn", F.lit(True)), vocabulary)
+        levels, _ = suffix_tree_lm.learn_tree(coded, vocabulary, work)
         sizes.append([level.where("node").select("context").distinct().count() for level in levels])
     assert all(more >= few for few, more in zip(*sizes)) and sum(sizes[1]) > 2 * sum(sizes[0])
 
 
 def test_nothing_to_learn_from(make_docs):
-    rows = suffix_tree_lm.score_texts(make_docs(["a b"]), make_docs([])).collect()
+    rows = suffix_tree_lm.score_texts(make_docs(["a b"]), F.lit(False)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.score) for r in rows] == [(3, 0, 0, 0.0)]
-    assert suffix_tree_lm.score_texts(make_docs([]), make_docs(["a b"])).count() == 0
+    assert suffix_tree_lm.score_texts(make_docs([]), F.lit(True)).count() == 0
