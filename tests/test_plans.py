@@ -19,8 +19,6 @@ def _formatted(df) -> str:
 
 
 @pytest.mark.parametrize("job, columns", [
-    (profiling.rating_histogram, {"rating"}),
-    (profiling.genre_histograms, {"rating", "genres"}),
     (profiling.rating_range, {"rating"}),
     (profiling.ratings_per_user, {"userId"}),
 ])

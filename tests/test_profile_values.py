@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -67,17 +68,18 @@ def test_missing_values_and_range(spark, folder):
     assert list(found)[:2] == [0.5, 10.0] and list(found)[-1] == 5
 
 
-def test_histograms_scan_their_table_once(spark, folder, monkeypatch):
+def test_histograms_scan_their_columns_once(spark, folder, monkeypatch):
     from ratingkit.operators import histogram
 
     scans = []
     written = histogram.materialize
 
     def counted(df, name):
-        scans.append(df._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        scans.append(re.findall(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().executedPlan().toString()))
         return written(df, name)
 
     monkeypatch.setattr(histogram, "materialize", counted)
-    for job in (profiling.rating_histogram, profiling.genre_histograms):
+    for job, columns in ((profiling.rating_histogram, {"rating"}), (profiling.genre_histograms, {"rating", "genres"})):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        assert scans.pop() == 1 and "train_snapshot" not in plan
+        (schema,) = scans.pop()
+        assert {field.split(":")[0] for field in schema.split(",")} == columns and "train_snapshot" not in plan
