@@ -7,10 +7,11 @@ from the ratings of earlier days only::
     b_i(m, d) = sum(rating - mu(d))                              / (n + lambda)
     b_u(u, d) = sum(rating - its own day's mu and movie effect)  / (n + lambda)
 
-No day is fitted by itself.  Ratings are first summed per day, per movie and day,
-and per user and day; running totals over those sums give every day's model at
-once.  A running total has at most one row per day, however often a movie or a
-user was rated.
+No day is fitted by itself.  Ratings are first summed per day and per movie and
+day; running totals over those sums give every day's mean and movie effects at
+once, with at most one row per day, however often a movie was rated.  A user's
+running total goes over the user's own ratings, so the ratings with their movie
+effects are shuffled once and neither summed per day nor joined again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.operators.effects import check_lambdas
-from ratingkit.session import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -45,12 +45,10 @@ def predict_from_earlier_days(ratings: DataFrame, lam: float = 5.0) -> DataFrame
     movies = rows.groupBy("movieId", "day").agg(*counted).select(
         "movieId", "day", _earlier("n", "movieId").alias("n"), _earlier("s", "movieId").alias("s"))
     movies = movies.join(means, "day").select(
-        "movieId", "day", "mu",
-        F.coalesce((F.col("s") - F.col("n") * F.col("mu")) / (F.col("n") + lam), F.lit(0.0)).alias("b_i"))
-    scored = materialize(rows.join(movies, ["movieId", "day"]), "scored-by-movie")
-    left = F.col("rating") - F.col("mu") - F.col("b_i")
-    users = scored.groupBy("userId", "day").agg(F.count(left).alias("n"), F.sum(left).alias("s")).select(
-        "userId", "day",
-        F.coalesce(_earlier("s", "userId") / (_earlier("n", "userId") + lam), F.lit(0.0)).alias("b_u"))
-    return scored.join(users, ["userId", "day"]).select(
-        *columns, (F.col("mu") + F.col("b_i") + F.col("b_u")).alias("prediction"))
+        "movieId", "day", (F.col("mu") + F.coalesce(
+            (F.col("s") - F.col("n") * F.col("mu")) / (F.col("n") + lam), F.lit(0.0))).alias("known"))
+    scored = rows.join(movies, ["movieId", "day"])
+    left = F.col("rating") - F.col("known")
+    earlier = Window.partitionBy("userId").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    b_u = F.coalesce(F.sum(left).over(earlier) / (F.count(left).over(earlier) + lam), F.lit(0.0))
+    return scored.select(*columns, (F.col("known") + b_u).alias("prediction"))

@@ -8,7 +8,10 @@ import re
 
 import pytest
 
+from ratingkit.operators.as_of import predict_from_earlier_days
 from ratingkit.plans import ingestion, modeling, preparation, profiling
+from ratingkit.sources.tables import load_table
+from ratingkit.streaming import refresh
 
 
 def _formatted(df) -> str:
@@ -45,3 +48,13 @@ def test_no_cartesian_products(spark, small_dir, job):
     plan = _formatted(job(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_predictions_from_the_past_shuffle_the_ratings_once_by_user(spark, small_dir):
+    plan = _formatted(predict_from_earlier_days(load_table(spark, small_dir, "ratings").dropna()))
+    assert len(re.findall(r"Arguments: hashpartitioning\(userId", plan)) == 1
+
+
+def test_the_refreshed_model_sums_the_movies_once(spark, small_dir):
+    pairs = refresh.pair_totals(load_table(spark, small_dir, "train_snapshot"))
+    assert "hashpartitioning(movieId" not in _formatted(refresh.model_from_pairs(pairs, 1.0))
