@@ -20,6 +20,8 @@ from ratingkit.session import new_work_dir
 from ratingkit.sources import ingest
 from ratingkit.sources.tables import load_table
 
+RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
+
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (load_table(spark, data_dir, "train_snapshot"),
@@ -110,7 +112,11 @@ def split_rows(rows: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFra
 
 def enriched_split(valid: DataFrame, movies: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Split valid ratings on their four columns, then attach titles, genres and years."""
-    split = split_rows(valid.select("userId", "movieId", "rating", "timestamp"), fraction, seed)
+    return split_with_catalogue(split_rows(valid.select(*RATING_COLUMNS), fraction, seed), movies)
+
+
+def split_with_catalogue(split: DataFrame, movies: DataFrame) -> DataFrame:
+    """Attach titles, genres and years to split ratings; ``split`` stays the last column."""
     wide = ingest.with_catalogue(split, movies)
     return wide.select(*[c for c in wide.columns if c != "split"], "split")
 
@@ -176,20 +182,21 @@ def snapshot_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def temporal_holdout_comparison(spark: SparkSession, data_dir: str, first_held_year: int | None = None) -> DataFrame:
     """The six-model comparison on a split by time: the last rating year is held out.
 
-    Valid enriched ratings from ``first_held_year`` on (by default the latest
+    Valid ratings from ``first_held_year`` on (by default the latest
     calendar year, UTC) are the hold-out; a rating too far off for a date stays in training;
     held-out rows whose user or movie never occurs earlier move to training, as
     in the random split.  Forecasting the future is harder than filling random
     gaps, so these scores show how the random split's scores carry over.
+    Titles, genres and years are attached once, as the split is written.
     """
-    ratings = load_table(spark, data_dir, "ratings")
     movies = load_table(spark, data_dir, "movies")
-    enriched = ingest.enriched_valid_ratings(ratings, movies)
+    valid = ingest.valid_ratings(load_table(spark, data_dir, "ratings")).select(*RATING_COLUMNS)
     rating_year = year_of_epoch("timestamp")
     if first_held_year is None:
-        first_held_year = enriched.agg(F.max(rating_year)).first()[0]
+        first_held_year = valid.agg(F.max(rating_year)).first()[0]
     is_last = F.coalesce(rating_year >= F.lit(first_held_year), F.lit(False))
-    split = joins.warm_split(enriched.filter(~is_last), enriched.filter(is_last))
+    split = split_with_catalogue(joins.warm_split(valid.filter(~is_last), valid.filter(is_last)), movies)
+    split = split.drop("title", "timestamp")  # the models use neither
     train, validation = parts_of(write_split(split, new_work_dir(spark, "temporal-split")))
     model = fit_bias_model(train, FOUR_EFFECTS, MAIN_GRID)
     return comparison_from_model(model, validation)

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from ratingkit.operators import joins
 from ratingkit.operators.as_of import predict_from_earlier_days
 from ratingkit.plans import ingestion, modeling, preparation, profiling
 from ratingkit.sources.tables import load_table
@@ -55,6 +56,13 @@ def test_predictions_from_the_past_shuffle_the_ratings_once_by_user(spark, small
     assert len(re.findall(r"Arguments: hashpartitioning\(userId", plan)) == 1
 
 
+def test_a_split_by_time_is_decided_without_the_catalogue(spark, small_dir, monkeypatch):
+    seen, split = [], joins.warm_split
+    monkeypatch.setattr(joins, "warm_split", lambda train, held: seen.append(train.columns) or split(train, held))
+    preparation.temporal_holdout_comparison(spark, small_dir)
+    assert seen == [["userId", "movieId", "rating", "timestamp"]]
+
+
 def test_the_refreshed_model_sums_the_movies_once(spark, small_dir):
     pairs = refresh.pair_totals(load_table(spark, small_dir, "train_snapshot"))
     assert "hashpartitioning(movieId" not in _formatted(refresh.model_from_pairs(pairs, 1.0))
