@@ -18,7 +18,9 @@ scan of the training rows per effect and one scan of the scoring rows:
   splits skewed keys in a sort-merge join),
 * computes the residual at every grid position as plain columns, and
 * aggregates one ``sum`` per position with map-side partial aggregation, so a
-  key holding a third of all rows costs no more than any other.
+  key holding a third of all rows costs no more than any other.  For the key
+  with the most values, partial sums would be nearly as many as the rows and
+  far wider: there the rows themselves are shuffled, before the sums are made.
 
 Keys compare exactly and NULL is a key value of its own (null-safe joins and
 groups).  A missing label makes ``mu`` NULL, and NULL propagates to every
@@ -62,6 +64,9 @@ GENRES = EffectKey("genres", "genres", "b_g", small=True)
 
 FOUR_EFFECTS = (MOVIE, USER, YEAR, GENRES)
 
+# An effect table with at most so many fitted numbers is sent whole to every executor (128 MB).
+MAX_SENT = 2**24
+
 # The shrinkage grids of the analysis: 0, 1, ..., 10 and 0, 0.25, ..., 10.
 MAIN_GRID = tuple(float(i) for i in range(11))
 FINE_GRID = tuple(i * 0.25 for i in range(41))
@@ -187,7 +192,7 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
     if checkpoint:
         sums = materialize(sums, "effect-sums")
     totals = sums.agg(F.sum("n").alias("n"), F.sum("_n_ok").alias("n_ok"),
-                      F.sum("_s").alias("s")).first()
+                      F.sum("_s").alias("s"), F.count(F.lit(1)).alias("keys")).first()
     n_rows = int(totals["n"] or 0)
     mu = totals["s"] / n_rows if n_rows and totals["n_ok"] == n_rows else None
     mu_col = _mu_col(mu)
@@ -198,9 +203,15 @@ def fit_bias_model(train: DataFrame, keys: Sequence[EffectKey] = FOUR_EFFECTS,
     ])
     tables: list[DataFrame] = [sums.select(F.col(first.column), F.col("n"),
                                            first_effect.alias("effect"))]
+    sent = not first.many and totals["keys"] * len(grid) <= MAX_SENT
+    if sent:
+        tables[0] = F.broadcast(tables[0])
     tail_start = _shared_tail_start(keys)
     for idx, spec in enumerate(keys[1:tail_start], start=1):
-        joined = attach_effect_arrays(base, keys[:idx], tables)
+        rows = base
+        if spec.many and sent and idx == 1:
+            rows = base.select(label, first.column, spec.column).repartition(spec.column)
+        joined = attach_effect_arrays(rows, keys[:idx], tables)
         residuals = []
         for pos in range(len(grid)):
             residuals.append(F.col(label) - _prediction_at(mu, idx, pos))

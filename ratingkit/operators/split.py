@@ -105,9 +105,9 @@ def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0
     """Add boolean ``flag``: exactly ``ceil(fraction * n)`` rows per stratum are true.
 
     With ``materialize_keys`` the rows are written once with their stratum and
-    hash, so the hash is computed in one pass and every later use of the result
-    reads that table instead of hashing again.  ``few_values=False`` suits labels
-    with many distinct values; the result is the same.
+    hash bucket, so every later use of the result reads that table instead of
+    hashing again; only the rows of boundary buckets need their whole hash.
+    ``few_values=False`` suits labels with many distinct values; the result is the same.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
@@ -115,10 +115,10 @@ def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0
     parts = list(hash_parts) if hash_parts is not None else default_hash_parts(label)
     cuts, n_rows = label_summary(df, label, few_values=few_values)
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts]))
-    keyed = df.select("*", stratum_of(label, cuts).alias("_stratum"), digest.alias("_h"))
+    keyed = df.select("*", stratum_of(label, cuts).alias("_stratum"),
+                      F.substring(digest, 1, bucket_digits(n_rows)).alias("_b"))
     if materialize_keys:
         keyed = materialize(keyed, "holdout-keys")
-    keyed = keyed.withColumn("_b", F.substring("_h", 1, bucket_digits(n_rows)))
     counts = keyed.groupBy("_stratum", "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("_stratum").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -143,7 +143,7 @@ def stratified_holdout(df: DataFrame, label: str = "rating", fraction: float = 0
     is_edge = F.col("_b") == boundary
     rest = keyed.filter(~is_edge).select(
         *columns, (F.col("_b") < boundary).alias(flag))
-    edge_rows = keyed.filter(is_edge)
+    edge_rows = keyed.filter(is_edge).withColumn("_h", digest)
     copies = edge_rows.groupBy("_stratum", "_h", *columns).agg(F.count(F.lit(1)).alias("_copies"))
     order = Window.partitionBy("_stratum").orderBy("_h", *columns).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from ratingkit.operators import joins
+from ratingkit.operators import effects, joins
 from ratingkit.operators.as_of import predict_from_earlier_days
 from ratingkit.plans import ingestion, modeling, preparation, profiling
 from ratingkit.sources.tables import load_table
@@ -56,6 +56,14 @@ def test_predictions_from_the_past_shuffle_the_ratings_once_by_user(spark, small
     assert len(re.findall(r"Arguments: hashpartitioning\(userId", plan)) == 1
 
 
+def test_user_effects_shuffle_ratings_instead_of_a_sum_per_lambda(spark, small_dir):
+    train = load_table(spark, small_dir, "train_snapshot")
+    model = effects.fit_bias_model(train, (effects.MOVIE, effects.USER), effects.MAIN_GRID, checkpoint=False)
+    plan = _formatted(model.tables[1])
+    shuffled = re.findall(r"Exchange\nInput \[(\d+)\]: \[[^\]]*\]\nArguments: hashpartitioning\(userId", plan)
+    assert shuffled == ["3"]
+
+
 def test_a_split_by_time_is_decided_without_the_catalogue(spark, small_dir, monkeypatch):
     seen, split = [], joins.warm_split
     monkeypatch.setattr(joins, "warm_split", lambda train, held: seen.append(train.columns) or split(train, held))

@@ -134,3 +134,14 @@ def test_strata_of_a_continuous_label(spark):
            .collect())
     assert len(per) == len(cuts) - 1
     assert all(r["h"] == math.ceil(0.1 * r["n"]) for r in per)
+
+
+def test_written_keys_hold_a_short_bucket_instead_of_the_hash(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(split_mod, "materialize", lambda df, name: written.append(df) or df)
+    rows = spark.createDataFrame([(i, i % 7, 1.0 + i % 5, i) for i in range(200)],
+                                 "userId long, movieId long, rating double, timestamp long")
+    flagged = stratified_holdout(rows, materialize_keys=True)
+    assert flagged.count() == 200
+    assert written[0].columns == [*rows.columns, "_stratum", "_b"]
+    assert {len(r["_b"]) for r in written[0].collect()} == {1}
