@@ -1,17 +1,34 @@
 """Item neighbours: which items the same users rate alike.
 
 The similarity of two items sums over their common users, so the work is the
-pairs of items each user rated.  A user has at most one value per item; the
-items of an active user are dealt over several chunks, so that no task builds
-all pairs of one user.  Sums are combined before they are shuffled.
+pairs of items each user rated.  Those pairs are never rows of a table: items
+are dealt over blocks, every user's ratings go once to each block that has one
+of the user's items, and a task adds up the pairs of its block's items, one item
+at a time.  It returns only what is asked of an item, such as its best
+neighbours.
+
+An item with more ratings beside it than a task should hold is split: its users
+are dealt over several blocks, whose sums are added afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_ITEMS = 500  # items of one user that a task pairs with the user's others
+from ratingkit.session import materialize, ship_library
+
+BLOCK_RATINGS = 2**23  # ratings that a task holds, about
+BLOCKS = 64  # so many at least, where there is work for them
+LONG_ROW = 1000  # a longer list of one user is mostly shared by the items of a block
+STEP_PAIRS = 2**20  # pairs added up at a time
+SUMS = ("n", "s", "aa", "bb")
+SUMS_SCHEMA = "a int, b int, n double, s double, aa double, bb double"
 
 
 def centred_ratings(ratings: DataFrame) -> DataFrame:
@@ -23,37 +40,170 @@ def centred_ratings(ratings: DataFrame) -> DataFrame:
         "userId", "movieId", (F.col("r") - F.col("mean")).alias("d"), "n_items")
 
 
-def item_similarities(centred: DataFrame, lam: float = 5.0) -> DataFrame:
-    """``(a, b, n, similarity)`` for every two items ``a < b`` with common users."""
-    chunks = F.ceil(F.col("n_items") / CHUNK_ITEMS).cast("int")
-    left = centred.select("userId", F.pmod(F.xxhash64("movieId"), chunks).cast("int").alias("chunk"),
-                          F.col("movieId").alias("a"), F.col("d").alias("da"))
-    right = centred.select("userId", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"),
-                           F.col("movieId").alias("b"), F.col("d").alias("db"))
-    sums = left.join(right, ["userId", "chunk"]).filter("a < b").groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("da") * F.col("db")).alias("s"),
-        F.sum(F.col("da") * F.col("da")).alias("aa"), F.sum(F.col("db") * F.col("db")).alias("bb"))
-    similarity = F.col("s") / (F.sqrt(F.col("aa") * F.col("bb")) + F.lit(lam))
-    return sums.select("a", "b", "n", F.when(F.abs(similarity) < 1e-9, 0.0).otherwise(similarity).alias("similarity"))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.inline(F.array(
-        F.struct(F.col("a").alias("movieId"), F.col("b").alias("neighbourId"), "n", "similarity"),
-        F.struct(F.col("b").alias("movieId"), F.col("a").alias("neighbourId"), "n", "similarity"))))
+@dataclass
+class _Dealt:
+    """Users' ratings by block.  Items are numbered in the order of their ids.
 
+    ``users`` has ``(userId, item, d, asked, blocks)``, all but the first lists.
+    An item belongs to ``parts`` blocks from ``first`` on; blocks from ``whole``
+    on hold parts of split items.
+    """
 
-def nearest_items(centred: DataFrame, k: int = 10, lam: float = 5.0) -> DataFrame:
+    users: DataFrame
+    items: DataFrame
+    first: np.ndarray
+    parts: np.ndarray
+    whole: int
+
+
+def _deal(left: DataFrame, wanted: DataFrame | None = None, block_ratings: int = BLOCK_RATINGS) -> _Dealt:
+    """Deal the items of ``left`` over blocks; ``wanted`` pairs are asked for in the block of their item."""
+    spark = left.sparkSession
+    left = left.dropna(subset=["userId", "movieId", "d"])
+    weights = left.groupBy("movieId").agg(F.sum(F.least("n_items", F.lit(LONG_ROW))).alias("weight")) \
+        .toArrow().sort_by("movieId")
+    weight = weights.column("weight").to_numpy()
+    parts = np.maximum(1, -(-weight // block_ratings))
+    size = max(1, min(block_ratings, int(weight.sum()) // BLOCKS))
+    before = np.cumsum(np.where(parts == 1, weight, 0)) // size
+    whole = int(before.max(initial=0)) + 1
+    split = np.where(parts > 1, parts, 0)
+    first = np.where(parts > 1, whole + np.cumsum(split) - split, before)
+    items = materialize(spark.createDataFrame(pa.table({
+        "movieId": weights.column("movieId"), "item": np.arange(len(first), dtype=np.int32),
+        "first": first.astype(np.int32), "parts": parts.astype(np.int32)})), "items")
+    block = (F.col("first") + F.pmod(F.xxhash64("userId"), F.col("parts"))).cast("int")
+    users = left.join(items, "movieId").groupBy("userId").agg(
+        F.collect_list(F.struct("item", "d")).alias("rated"), F.collect_set(block).alias("blocks"))
+    asked, blocks = F.array().cast("array<int>"), F.col("blocks")
+    if wanted is not None:
+        users = users.join(wanted.join(items.filter("parts = 1"), "movieId").groupBy("userId").agg(
+            F.collect_set("item").alias("asked"), F.collect_set("first").alias("more")), "userId", "left")
+        asked, blocks = F.coalesce("asked", asked), F.array_union("blocks", F.coalesce("more", asked))
+    packed = users.select("userId", F.col("rated.item").alias("item"), F.col("rated.d").alias("d"),
+                          asked.alias("asked"), blocks.alias("blocks"))
+    return _Dealt(materialize(packed, "rated-by-user"), items, first, parts, whole)
+
+
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, and the length of each list."""
+    lists = column.combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+class _Block:
+    """The ratings of the users of one block, and the sums over common users for its items."""
+
+    def __init__(self, table: pa.Table, n_items: int):
+        self.item, self.lengths = _flat(table.column("item"))
+        self.d = _flat(table.column("d"))[0]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self._slot, self._seen = np.zeros(n_items, np.int64), np.zeros(n_items, bool)
+
+    def entries(self, users: np.ndarray) -> np.ndarray:
+        """Places of all ratings of some users, user after user."""
+        lengths = self.lengths[users]
+        return np.repeat(self.starts[users] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+    def _added(self, users: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = self.entries(users)
+        item, other, own = self.item[at], self.d[at], np.repeat(own, self.lengths[users])
+        self._seen[item] = True
+        found = np.flatnonzero(self._seen)
+        self._seen[found] = False
+        self._slot[found] = np.arange(len(found))
+        slot = self._slot[item]
+        return found, np.stack([np.bincount(slot, weights, len(found))
+                                for weights in (None, own * other, own * own, other * other)])
+
+    def sums(self, item: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The other items rated by the users who have ``item`` at ``places``, and :data:`SUMS` for each."""
+        users, own = np.searchsorted(self.starts, places, "right") - 1, self.d[places]
+        step = np.cumsum(self.lengths[users]) // STEP_PAIRS
+        cuts = np.flatnonzero(np.diff(step)) + 1
+        found, sums = self._added(*next(pieces := zip(np.split(users, cuts), np.split(own, cuts))))
+        for piece in pieces:
+            more, added = self._added(*piece)
+            every = np.union1d(found, more)
+            total = np.zeros((len(SUMS), len(every)))
+            total[:, np.searchsorted(every, found)] = sums
+            total[:, np.searchsorted(every, more)] += added
+            found, sums = every, total
+        others = found != item
+        return found[others], sums[:, others]
+
+
+def _by_item(item: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each item at ``places`` with its places."""
+    places = places[np.argsort(item[places], kind="stable")]
+    for group in np.split(places, np.flatnonzero(np.diff(item[places])) + 1):
+        if len(group):
+            yield int(item[group[0]]), group
+
+
+def _likeness(sums: np.ndarray, lam: float) -> np.ndarray:
+    similarity = sums[1] / (np.sqrt(sums[2] * sums[3]) + lam)
+    return np.where(np.abs(similarity) < 1e-9, 0.0, similarity)
+
+
+def _similarity(lam: float) -> Column:
+    similarity = F.col("s") / (F.sqrt(F.col("aa") * F.col("bb")) + F.lit(lam))
+    return F.when(F.abs(similarity) < 1e-9, 0.0).otherwise(similarity)
+
+
+def _best(similarity: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest similarities at nine decimals, the first places among equal ones."""
+    if len(similarity) <= k:
+        return np.arange(len(similarity))
+    value = np.round(similarity, 9)
+    least = np.partition(value, len(value) - k)[len(value) - k]
+    above = np.flatnonzero(value > least)
+    return np.concatenate([above, np.flatnonzero(value == least)[:k - len(above)]])
+
+
+def _pair_sums(dealt: _Dealt, keep: Callable[[np.ndarray], np.ndarray], only_split: bool = False) -> DataFrame:
+    """``(movieId, neighbourId, n, s, aa, bb)``: of whole items the neighbours to ``keep``, of split ones all."""
+    first, parts, whole = dealt.first, dealt.parts, dealt.whole
+
+    def summed(table: pa.Table) -> pa.Table:
+        number = table.column("block")[0].as_py()
+        block = _Block(table, len(first))
+        start = first[block.item]
+        places = np.flatnonzero((start <= number) & (number < start + parts[block.item]))
+        out = []
+        for item, at in _by_item(block.item, places):
+            found, sums = block.sums(item, at)
+            kept = keep(sums) if number < whole else slice(None)
+            out.append((np.full(len(found[kept]), item), found[kept], *sums[:, kept]))
+        columns = [np.concatenate(column) for column in zip(*out)]
+        return pa.table([pa.array(column, kind) for column, kind in zip(
+            columns, [pa.int32()] * 2 + [pa.float64()] * 4)], names=["a", "b", *SUMS])
+
+    rows = dealt.users.select("item", "d", F.explode("blocks").alias("block"))
+    rows = rows.filter(F.col("block") >= whole) if only_split else rows
+    sums = rows.groupBy("block").applyInArrow(summed, SUMS_SCHEMA).groupBy("a", "b").agg(
+        *[F.sum(name).alias(name) for name in SUMS])
+    named = [dealt.items.select(F.col("item").alias(at), F.col("movieId").alias(name))
+             for at, name in (("a", "movieId"), ("b", "neighbourId"))]
+    return sums.join(named[0], "a").join(named[1], "b").select(
+        "movieId", "neighbourId", F.col("n").cast("bigint").alias("n"), *SUMS[1:])
+
+
+def nearest_items(centred: DataFrame, k: int = 10, lam: float = 5.0, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
     """``(movieId, rank, neighbourId, n, similarity)``: the ``k`` most similar items of each item.
 
     Similarities are compared at nine decimals; the smaller id wins a tie.
     """
+    ship_library(centred.sparkSession)
+    sums = _pair_sums(_deal(centred, block_ratings=block_ratings), lambda sums: _best(_likeness(sums, lam), k))
     order = Window.partitionBy("movieId").orderBy(F.round("similarity", 9).desc(), "neighbourId")
-    return _both_ways(item_similarities(centred, lam)).withColumn("rank", F.row_number().over(order)).filter(
+    return sums.withColumn("similarity", _similarity(lam)).withColumn("rank", F.row_number().over(order)).filter(
         F.col("rank") <= k).select("movieId", "rank", "neighbourId", "n", "similarity")
 
 
-def neighbour_residuals(wanted: DataFrame, left: DataFrame, lam: float = 5.0) -> DataFrame:
+def neighbour_residuals(wanted: DataFrame, left: DataFrame, lam: float = 5.0,
+                        block_ratings: int = BLOCK_RATINGS) -> DataFrame:
     """``(userId, movieId, near)``: what a user's residuals for similar items say about each wanted pair.
 
     ``left`` has one residual ``d`` per user and item, with the user's ``n_items``.
@@ -61,8 +211,41 @@ def neighbour_residuals(wanted: DataFrame, left: DataFrame, lam: float = 5.0) ->
     weighted by similarity and shrunk by ``lam``; pairs without such an item are
     left out.  The wanted pair itself never counts.
     """
-    similar = _both_ways(item_similarities(left, lam).filter("similarity > 0"))
+    ship_library(left.sparkSession)
+    wanted = wanted.select("userId", "movieId").distinct()
+    dealt = _deal(left, wanted, block_ratings)
+    first, whole = dealt.first, dealt.whole
+
+    def told(table: pa.Table) -> pa.Table:
+        number = table.column("block")[0].as_py()
+        block, likeness = _Block(table, len(first)), np.zeros(len(first))
+        asked, lengths = _flat(table.column("asked"))
+        asking = np.repeat(np.arange(len(lengths)), lengths)
+        places = dict(_by_item(block.item, np.flatnonzero(first[block.item] == number)))
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for item, at in _by_item(asked, np.flatnonzero(first[asked] == number)):
+            found, sums = block.sums(item, places[item])
+            likeness[found] = np.maximum(_likeness(sums, lam), 0.0)
+            users = asking[at]
+            entries, lengths = block.entries(users), block.lengths[users]
+            weights, starts = likeness[block.item[entries]], np.cumsum(lengths) - lengths
+            total = np.add.reduceat(weights, starts)
+            near = np.add.reduceat(weights * block.d[entries], starts) / (total + lam)
+            likeness[found] = 0.0
+            out.append((users[total > 0], np.full(np.count_nonzero(total > 0), item), near[total > 0]))
+        users, items, near = (np.concatenate(column) for column in zip(*out))
+        return pa.table({"userId": table.column("userId").take(pa.array(users)),
+                         "item": pa.array(items, pa.int32()), "near": near})
+
+    rows = dealt.users.select("userId", "item", "d", "asked", F.explode("blocks").alias("block"))
+    near = rows.filter(F.col("block") < whole).groupBy("block").applyInArrow(
+        told, "userId long, item int, near double").join(dealt.items, "item").select("userId", "movieId", "near")
+    if not (dealt.parts > 1).any():
+        return near
+    similar = _pair_sums(dealt, lambda sums: slice(None), only_split=True).select(
+        "movieId", "neighbourId", _similarity(lam).alias("similarity")).filter("similarity > 0")
     rated = left.select("userId", F.col("movieId").alias("neighbourId"), "d")
-    return (wanted.select("userId", "movieId").distinct().join(rated, "userId")
-            .join(similar, ["movieId", "neighbourId"]).groupBy("userId", "movieId")
-            .agg((F.sum(F.col("similarity") * F.col("d")) / (F.sum("similarity") + lam)).alias("near")))
+    return near.unionByName(
+        wanted.join(dealt.items.filter("parts > 1").select("movieId"), "movieId").join(rated, "userId")
+        .join(similar, ["movieId", "neighbourId"]).groupBy("userId", "movieId")
+        .agg((F.sum(F.col("similarity") * F.col("d")) / (F.sum("similarity") + lam)).alias("near")))

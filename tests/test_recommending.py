@@ -8,8 +8,9 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from ratingkit.operators import neighbours
 from ratingkit.operators.factors import dense_numbers
-from ratingkit.operators.neighbours import centred_ratings, nearest_items
+from ratingkit.operators.neighbours import centred_ratings, nearest_items, neighbour_residuals
 from ratingkit.plans import modeling, recommending
 from ratingkit.plans.common import snapshot_model_rows
 
@@ -72,7 +73,7 @@ def test_dense_numbers_have_no_gaps(spark):
 
 
 def test_neighbours_of_a_very_active_user(spark):
-    # One user rated 1,201 movies, so its pairs are built in three chunks; a second shares two of them.
+    # One user rated 1,201 movies; a second shares two of them.
     many = spark.range(1201).selectExpr("1L AS userId", "id AS movieId", "CAST(id % 2 AS double) AS rating")
     two = spark.createDataFrame([(2, 0, 1.0), (2, 2, 5.0), (2, 2, 3.0), (3, 5, None)], many.schema)
     near = nearest_items(centred_ratings(many.union(two)), k=1201, lam=5.0)
@@ -81,3 +82,37 @@ def test_neighbours_of_a_very_active_user(spark):
     mean = 600 / 1201
     top = mean * mean - 1.5 * 1.5
     assert row["n"] == 2 and row["similarity"] == pytest.approx(top / (mean * mean + 1.5 * 1.5 + 5))
+
+
+def test_only_wanted_neighbours_leave_a_block(spark):
+    # Two users rated the same 300 movies: 44,850 pairs, of which three per movie are asked for.
+    ratings = spark.range(600).selectExpr("id % 2 AS userId", "id div 2 AS movieId", "CAST(id % 7 AS double) AS rating")
+    dealt = neighbours._deal(centred_ratings(ratings))
+    sums = neighbours._pair_sums(dealt, lambda sums: neighbours._best(neighbours._likeness(sums, 5.0), 3))
+    assert sums.count() == 300 * 3
+
+
+def _some_ratings(spark):
+    return spark.range(3000).selectExpr("xxhash64(id) % 60 AS userId", "abs(xxhash64(id, 1)) % 40 AS movieId",
+                                        "CAST(abs(xxhash64(id, 2)) % 10 AS double) / 2 AS rating")
+
+
+@pytest.mark.parametrize("block_ratings", [700, 2000, 2**23])
+def test_split_movies_have_the_same_neighbours(spark, block_ratings):
+    centred = centred_ratings(_some_ratings(spark)).localCheckpoint()
+    table = centred.toPandas()
+    pairs = table.merge(table, on="userId").query("movieId_x != movieId_y")
+    pairs = pairs.assign(s=pairs.d_x * pairs.d_y, aa=pairs.d_x ** 2, bb=pairs.d_y ** 2)
+    sums = pairs.groupby(["movieId_x", "movieId_y"])[["s", "aa", "bb"]].sum()
+    likeness = sums.s / ((sums.aa * sums.bb) ** 0.5 + 5)
+    got = nearest_items(centred, k=5, block_ratings=block_ratings).toPandas()
+    best = likeness.groupby("movieId_x").nlargest(5)
+    assert got.sort_values(["movieId", "rank"]).similarity.tolist() == pytest.approx(best.tolist())
+
+    wanted = centred.filter("(userId + movieId) % 3 = 0").select("userId", "movieId")
+    near = neighbour_residuals(wanted, centred, block_ratings=block_ratings).toPandas()
+    liked = likeness[likeness > 1e-9].rename("like").reset_index()
+    told = wanted.toPandas().merge(table, on="userId", suffixes=("_x", "_y")).merge(liked, on=["movieId_x", "movieId_y"])
+    told = told.assign(top=told.like * told.d).groupby(["userId", "movieId_x"])[["top", "like"]].sum()
+    expected = (told.top / (told.like + 5)).to_dict()
+    assert near.set_index(["userId", "movieId"]).near.to_dict() == pytest.approx(expected)
