@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -122,3 +124,10 @@ def test_comparison_intervals_hold_the_comparison(spark, small_dir):
     assert rows[0]["gain"] is None and rows[2]["gain"] == pytest.approx(scores[1] - scores[2])
     assert all(r["rmse_low"] < r["rmse"] < r["rmse_high"] for r in rows)
     assert all(r["gain_low"] <= r["gain"] <= r["gain_high"] for r in rows[1:])
+
+
+def test_single_ratings_are_drawn_as_often_as_poisson_numbers():
+    shares = np.bincount(resampling.COPIES_OF_ONE) / len(resampling.COPIES_OF_ONE)
+    assert shares == pytest.approx([math.exp(-1) / math.factorial(k) for k in range(len(shares))], abs=2e-5)
+    assert resampling.COPIES_OF_ONE.mean() == pytest.approx(1, abs=1e-4)
+    assert resampling.COPIES_OF_ONE.var() == pytest.approx(1, abs=1e-3)
