@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -116,3 +117,63 @@ def test_split_movies_have_the_same_neighbours(spark, block_ratings):
     told = told.assign(top=told.like * told.d).groupby(["userId", "movieId_x"])[["top", "like"]].sum()
     expected = (told.top / (told.like + 5)).to_dict()
     assert near.set_index(["userId", "movieId"]).near.to_dict() == pytest.approx(expected)
+
+
+def _active_users(spark):
+    # Three users rated most of 2,000 movies, forty others some twenty each.
+    many = spark.range(6000).filter("xxhash64(id) % 4 <> 0").selectExpr(
+        "id % 3 AS userId", "id div 3 AS movieId", "CAST(abs(xxhash64(id, 1)) % 4 + 1 AS double) AS rating")
+    return many.union(spark.range(800).selectExpr(
+        "3 + id % 40", "abs(xxhash64(id, 2)) % 2000", "CAST(abs(xxhash64(id, 3)) % 10 + 1 AS double) / 2"))
+
+
+def _likeness_of_all(table):
+    """Similarity of every two movies numbered from 0, minus infinity without a common user, and the common users."""
+    s, aa, n = np.zeros((3, 2000, 2000))
+    for _, rows in table.groupby("userId"):
+        d, rated = np.zeros((2, 2000))
+        d[rows.movieId], rated[rows.movieId] = rows.d, 1
+        s, aa, n = s + np.outer(d, d), aa + np.outer(d * d, rated), n + np.outer(rated, rated)
+    np.fill_diagonal(n, 0)
+    return np.where(n > 0, s / (np.sqrt(aa * aa.T) + 5), -np.inf), n
+
+
+def test_neighbours_by_very_active_users(spark):
+    centred = centred_ratings(_active_users(spark)).localCheckpoint()
+    likeness, n = _likeness_of_all(centred.toPandas())
+    best = np.argsort(-np.round(likeness, 9), axis=1, kind="stable")[:, :5]
+    got = nearest_items(centred, k=5).toPandas().sort_values(["movieId", "rank"])
+    movies = got.movieId.unique()
+    assert len(got) == 5 * len(movies) and len(movies) == np.count_nonzero(n.any(axis=1))
+    assert got.neighbourId.tolist() == best[movies].ravel().tolist()
+    assert got.n.tolist() == np.take_along_axis(n, best, 1)[movies].ravel().tolist()
+    assert got.similarity.tolist() == pytest.approx(np.take_along_axis(likeness, best, 1)[movies].ravel().tolist())
+
+
+def test_wanted_pairs_beside_very_active_users(spark):
+    centred = centred_ratings(_active_users(spark)).localCheckpoint()
+    table = centred.toPandas()
+    likeness = np.maximum(_likeness_of_all(table)[0], 0)
+    wanted = centred.filter("userId > 0 AND movieId % 9 = 0").select("userId", "movieId")
+    expected = {}
+    lists = dict(list(table.groupby("userId")))
+    for user, movie in wanted.toPandas().itertuples(index=False):
+        like = likeness[movie, lists[user].movieId]
+        if like.sum() > 0:
+            expected[user, movie] = (like * lists[user].d).sum() / (like.sum() + 5)
+    near = neighbour_residuals(wanted, centred).toPandas()
+    assert near.set_index(["userId", "movieId"]).near.to_dict() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("among", [False, True])
+def test_pairs_of_very_active_users_are_not_added_one_by_one(spark, monkeypatch, among):
+    dealt = neighbours._deal(centred_ratings(_active_users(spark)))
+    block, added = neighbours._Block(dealt.users.toArrow(), len(dealt.first)), []
+    monkeypatch.setattr(block, "_added", lambda at, own: added.append(len(at)) or neighbours._Block._added(block, at, own))
+    groups = block.groups()
+    for item, places in neighbours._by_item(block.item, np.arange(len(block.item))):
+        if among:
+            block.sums(item, places, np.arange(10))
+        else:
+            block.best(item, places, groups, lambda sums: neighbours._best(neighbours._likeness(sums, 5.0), 5), 5)
+    assert sum(added) < 20 * len(block.item)  # of over 1,000 times as many pairs
